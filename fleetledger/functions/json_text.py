@@ -10,7 +10,7 @@ STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', '
 
 # Tokens of the JSON grammar (RFC 8259). The quantifiers are possessive, so a match takes linear time and no stack.
 SPACE = r"[ \t\n\r]*+"
-STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+STRING = r'"\w*+(?:"|(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
 NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
 

@@ -12,7 +12,8 @@ from fleetledger.functions.json_text import let
 # none of the punctuation that separates tokens; a plain share is short enough to be its own shortest spelling.
 _PLAIN_NAME = r'"(?! )[ !#-+\--9;-\[\]-z|~]*+(?<! )"'
 _PLAIN_SHARE = r"(?!0\.0000)(?:0|[1-9]\d{0,5}+)(?:\.\d{1,9}+)?+"
-_REDUNDANT = r'(?<=[{}:,"]|^)\s++|\s++(?=[{}:,"])|(?<=\.\d{1,9})0++(?=\s*+[,}])'
+_PADDED_PUNCTUATION = r"\s*+([{}:,])\s*+"
+_TRAILING_ZEROS = r"(\.\d+?)0++(?=[,}])"
 
 
 def _is_breakdown(text: str) -> str:
@@ -59,9 +60,10 @@ def compact_breakdown(text: str) -> Column:
     rebuilt = let("_pairs", f"from_json({text}, 'MAP<STRING, STRING>')", f"concat('{{', {entries}, '}}')")
     names = f"""regexp_extract_all({text}, '"[^"]*+"', 0)"""
     no_repeats = let("_names", names, "size(array_distinct(_names)) = size(_names)")
+    unspaced = rf"IF({text} RLIKE r'\s', regexp_replace({text}, r'{_PADDED_PUNCTUATION}', '$1'), {text})"
     return F.expr(f"""lower(CASE
         WHEN {json_text.is_flat_object(text, _PLAIN_SHARE, _PLAIN_NAME)} AND {no_repeats}
-            THEN regexp_replace({text}, r'{_REDUNDANT}', '')
+            THEN regexp_replace({unspaced}, r'{_TRAILING_ZEROS}', '$1')
         WHEN {_is_breakdown(text)} THEN {rebuilt} END)""")
 
 

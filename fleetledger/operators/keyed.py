@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from fleetledger.sources.scratch import cut_and_measure
+
+# Keys are broadcast as 8-byte hashes, so this bounds the size whatever they hold.
+MAX_BROADCAST_KEYS = 2_000_000
 
 _KEY_HASH = "_key_hash"
 
@@ -17,14 +23,35 @@ def _with_key_hash(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` for each key, with all its columns.
 
-    Every task reduces its own rows before the shuffle, so a key sends one row per task however many it has. The
-    aggregate sorts by key; leading with a hash lets that sort compare numbers rather than texts that start alike.
+    Every task reduces its own rows before the shuffle, so a key sends one row per task however many it has.
+    """
+    schema, groups = rows.schema, list(keys)
+    if isinstance(schema[keys[0]].dataType, StringType):
+        # The aggregate sorts by key. Leading with a hash lets it compare numbers rather than texts that start alike.
+        rows, groups = _with_key_hash(rows, keys, seed=0), [_KEY_HASH, *keys]
+    carried = ", ".join(name for name in schema.names if name not in keys)
+    reduced = rows.groupBy(*groups).agg(F.expr(f"max_by(struct({carried}), struct({', '.join(order)})) AS _winner"))
+    return reduced.selectExpr(*(name if name in keys else f"_winner.{name} AS {name}" for name in schema.names))
+
+
+def latest_in_log(wanted: DataFrame, log: DataFrame, order: Sequence[str], recent_from: Column) -> DataFrame:
+    """Each of the distinct ``wanted`` keys with the columns of its latest log row, or nulls if it has none.
+
+    A long log repeats every key in every file, so reducing all of it would shuffle nearly all of it. Most keys are
+    settled by the rows whose first ``order`` column, which is never null, is at least ``recent_from``. The older
+    rows are only scanned for the keys that remain, unless those are too many to broadcast.
     """
-    columns = rows.columns
-    carried = ", ".join(name for name in columns if name not in keys)
-    winner = F.expr(f"max_by(struct({carried}), struct({', '.join(order)})) AS _winner")
-    reduced = _with_key_hash(rows, keys, seed=0).groupBy(_KEY_HASH, *keys).agg(winner)
-    return reduced.selectExpr(*(name if name in keys else f"_winner.{name} AS {name}" for name in columns))
+    keys, time = wanted.columns, order[0]
+    recent = latest(log.where(F.col(time) >= recent_from), keys, order)
+    found, measured = cut_and_measure(lookup(wanted, recent, keys, "left"), unsettled=f"count_if({time} IS NULL)")
+    if not measured["unsettled"]:
+        return found
+    remaining = found.where(f"{time} IS NULL").select(*keys)
+    older = log.where(F.col(time) < recent_from)
+    if measured["unsettled"] <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(_with_key_hash(remaining, keys, seed=2).select(_KEY_HASH))
+        older = _with_key_hash(older, keys, seed=2).join(hashes, _KEY_HASH, "left_semi").drop(_KEY_HASH)
+    return found.where(f"{time} IS NOT NULL").unionByName(lookup(remaining, latest(older, keys, order), keys, "left"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators.keyed import lookup
 from fleetledger.operators.slicing import SLICE, Slicing
+from fleetledger.sources.scratch import cut_lineage
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -22,26 +23,31 @@ def _over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
 
 
+def _aliased(expressions: Mapping[str, str], over: str) -> list[str]:
+    return [f"{sql} {over} AS {name}" for name, sql in expressions.items()]
+
+
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicing: Slicing, **wanted: tuple[str, int]
 ) -> DataFrame:
     """Add values of nearby rows: ``previous=("health", -1)`` adds the health of the row before as ``previous``."""
     whole = _over(keys, order)
     if not slicing.crowded:
-        return rows.selectExpr("*", *(f"lead({column}, {by}) {whole} AS {name}" for name, (column, by) in wanted.items()))
+        shifts = {name: f"lead({column}, {by})" for name, (column, by) in wanted.items()}
+        return rows.selectExpr("*", *_aliased(shifts, whole))
 
     # Values travel in structs, so that a null neighbour can be told from one that lies in another slice.
     shifts = {name: f"lead(named_struct('value', {column}), {by})" for name, (column, by) in wanted.items()}
     local = _over([*keys, SLICE], order)
     reach = max(abs(by) for _, by in wanted.values())
     near_edge = f"{SLICE} IS NOT NULL AND (lag(1, {reach}) {local} IS NULL OR lead(1, {reach}) {local} IS NULL)"
-    marked = slicing.assign(rows, order).selectExpr(
-        "*", f"{near_edge} AS _near_edge", *(f"{shift} {local} AS {name}" for name, shift in shifts.items())
-    )
-    stitched = marked.where("_near_edge").withColumns(
-        {name: F.expr(f"coalesce({name}, {shift} {whole})") for name, shift in shifts.items()}
-    )
-    united = marked.where("NOT _near_edge").unionByName(stitched)
+
+    def within_slices(part: DataFrame) -> DataFrame:
+        return slicing.assign(part, order).selectExpr("*", f"{near_edge} AS _near_edge", *_aliased(shifts, local))
+
+    across_slices = {name: F.expr(f"coalesce({name}, {shift} {whole})") for name, shift in shifts.items()}
+    stitched = within_slices(slicing.crowded_rows(rows)).where("_near_edge").withColumns(across_slices)
+    united = within_slices(rows).where("NOT _near_edge").unionByName(stitched)
     return united.selectExpr(*rows.columns, *(f"{name}.value AS {name}" for name in wanted))
 
 
@@ -58,23 +64,24 @@ def with_running(
     Summed expressions must never be null. Maxima skip nulls, so they also carry a value forward.
     """
     sums, maxima = sums or {}, maxima or {}
-    aggregates = {name: f"sum({sql})" for name, sql in sums.items()} | {
-        name: f"max({sql})" for name, sql in maxima.items()
-    }
+    aggregates = {name: f"sum({sql})" for name, sql in sums.items()}
+    aggregates |= {name: f"max({sql})" for name, sql in maxima.items()}
     if not slicing.crowded:
-        return rows.selectExpr("*", *(f"{sql} {_over(keys, order, _SO_FAR)} AS {name}" for name, sql in aggregates.items()))
+        return rows.selectExpr("*", *_aliased(aggregates, _over(keys, order, _SO_FAR)))
 
     parts = [*keys, SLICE]
-    sliced = slicing.assign(rows, order)
-    totals = sliced.where(f"{SLICE} IS NOT NULL").groupBy(*parts)
-    totals = totals.agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
     earlier = _over(keys, [SLICE], _BEFORE)
-    carried = totals.selectExpr(
-        *parts,
-        *(f"sum({name}) {earlier} AS _carried_{name}" for name in sums),
-        *(f"max({name}) {earlier} AS _carried_{name}" for name in maxima),
+    carried = (
+        slicing.assign(slicing.crowded_rows(rows), order)
+        .groupBy(*parts)
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+        .selectExpr(
+            *parts,
+            *(f"sum({name}) {earlier} AS _carried_{name}" for name in sums),
+            *(f"max({name}) {earlier} AS _carried_{name}" for name in maxima),
+        )
     )
-    local = sliced.selectExpr("*", *(f"{sql} {_over(parts, order, _SO_FAR)} AS {name}" for name, sql in aggregates.items()))
+    local = slicing.assign(rows, order).selectExpr("*", *_aliased(aggregates, _over(parts, order, _SO_FAR)))
     return local.join(carried, parts, "left").selectExpr(
         *rows.columns,
         *(f"{name} + nvl(_carried_{name}, 0) AS {name}" for name in sums),
@@ -82,29 +89,41 @@ def with_running(
     )
 
 
-def runs(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, slicing: Slicing, opening: int = 1
-) -> DataFrame:
-    """One row per maximal run of equal ``value``, which must never be null.
+def as_runs(rows: DataFrame, time: str) -> DataFrame:
+    """Each row as a run of its own: ``time`` becomes ``first_at``, ``last_at`` and ``first_times``; ``length`` is 1."""
+    return rows.selectExpr(
+        f"* EXCEPT ({time})",
+        f"{time} AS first_at",
+        f"{time} AS last_at",
+        "1L AS length",
+        f"array({time}) AS first_times",
+    )
+
+
+def condense_runs(runs: DataFrame, keys: Sequence[str], value: str, slicing: Slicing, opening: int = 1) -> DataFrame:
+    """Like ``merge_runs``, but only to shrink the data ahead of it: a run that crosses slices stays in pieces."""
+    if slicing.crowded:
+        runs, keys = slicing.assign(runs, ["first_at"]), [*keys, SLICE]
+    return _merge_within(runs, keys, value, opening).drop(SLICE, "previous", "next_at")
 
-    Besides the keys and the value a run has ``first_at``, ``last_at``, its ``length`` in rows, the ``previous`` value,
+
+def merge_runs(runs: DataFrame, keys: Sequence[str], value: str, slicing: Slicing, opening: int = 1) -> DataFrame:
+    """Merge neighbouring runs of equal ``value``, which must never be null, into maximal ones.
+
+    Besides the keys and the value each has ``first_at``, ``last_at``, its ``length`` in rows, the ``previous`` value,
     ``next_at`` (when the next run starts) and ``first_times``, the times of its first ``opening`` rows.
     """
     if not slicing.crowded:
-        return _runs_within(rows, keys, time, value, opening)
+        return _merge_within(runs, keys, value, opening)
 
-    pieces = _runs_within(slicing.assign(rows, [time]), [*keys, SLICE], time, value, opening)
+    pieces = cut_lineage(_merge_within(slicing.assign(runs, ["first_at"]), [*keys, SLICE], value, opening))
     at_edge = f"{SLICE} IS NOT NULL AND (previous IS NULL OR next_at IS NULL)"
     whole = _over(keys, ["first_at"])
-    edges = pieces.where(at_edge).withColumns(
-        {
-            "previous": F.expr(f"coalesce(previous, lag({value}) {whole})"),
-            "next_at": F.expr(f"coalesce(next_at, lead(first_at) {whole})"),
-        }
-    )
-    run_number = F.expr(f"count_if(NOT previous <=> {value}) {_over(keys, ['first_at'], _SO_FAR)}")
     stitched = (
-        edges.withColumn("_run", run_number)
+        pieces.where(at_edge)
+        .withColumn("previous", F.expr(f"coalesce(previous, lag({value}) {whole})"))
+        .withColumn("next_at", F.expr(f"coalesce(next_at, lead(first_at) {whole})"))
+        .withColumn("_run", F.expr(f"count_if(NOT previous <=> {value}) {_over(keys, ['first_at'], _SO_FAR)}"))
         .groupBy(*keys, "_run", value)
         .agg(
             F.expr("min(first_at) AS first_at"),
@@ -118,24 +137,22 @@ def runs(
     return pieces.where(f"NOT ({at_edge})").drop(SLICE).unionByName(stitched.drop("_run"))
 
 
-def _runs_within(rows: DataFrame, keys: Sequence[str], time: str, value: str, opening: int) -> DataFrame:
-    """Keeps the rows that start a run, and each key's last row; every run is then read off the kept row after it."""
-    over = _over(keys, [time])
-    upcoming = ", ".join([time, *(f"lead({time}, {by}) {over}" for by in range(1, opening))])
-    marked = rows.selectExpr(
-        *keys,
-        time,
-        value,
+def _merge_within(runs: DataFrame, keys: Sequence[str], value: str, opening: int) -> DataFrame:
+    """Keeps the rows that start a merged run, and each key's last row; a run's end is read off the next kept row."""
+    over = _over(keys, ["first_at"])
+    upcoming = ["first_times", *(f"lead(first_times, {by}, array()) {over}" for by in range(1, opening))]
+    marked = runs.selectExpr(
+        "*",
         f"lag({value}) {over} AS previous",
-        f"lag({time}) {over} AS _time_before",
-        f"lead({time}) {over} IS NULL AS _is_last",
-        f"CAST(row_number() {over} AS BIGINT) AS _place",
-        f"array({upcoming}) AS _upcoming",
+        f"lag(last_at) {over} AS _last_before",
+        f"lead(first_at) {over} IS NULL AS _is_last",
+        f"sum(length) {_over(keys, ['first_at'], _SO_FAR)} AS _through",
+        f"concat({', '.join(upcoming)}) AS _upcoming",
     ).selectExpr("*", f"NOT previous <=> {value} AS _starts")
-    end = f"""IF(_starts,
-        named_struct('place', _place - 1, 'last_at', _time_before, 'next_at', {time}),
-        named_struct('place', _place, 'last_at', {time}, 'next_at', NULL))"""
-    length = "nvl(_end.place - _place + 1, 1)"
+    end = """IF(_starts,
+        named_struct('through', _through - length, 'last_at', _last_before, 'next_at', first_at),
+        named_struct('through', _through, 'last_at', last_at, 'next_at', NULL))"""
+    length = "length + nvl(_end.through - _through, 0)"
     return (
         marked.where("_starts OR _is_last")
         .selectExpr("*", f"lead({end}) {over} AS _end")
@@ -143,8 +160,8 @@ def _runs_within(rows: DataFrame, keys: Sequence[str], time: str, value: str, op
         .selectExpr(
             *keys,
             value,
-            f"{time} AS first_at",
-            f"nvl(_end.last_at, {time}) AS last_at",
+            "first_at",
+            "nvl(_end.last_at, last_at) AS last_at",
             f"{length} AS length",
             "previous",
             "_end.next_at AS next_at",

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.sources.scratch import cut_and_measure, cut_lineage
@@ -19,7 +19,8 @@ from fleetledger.sources.scratch import cut_and_measure, cut_lineage
 SLICE = "_slice"
 
 ROWS_PER_SLICE_SETTING = "spark.fleetledger.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 50_000
+# Without the setting a slice is a third of a shuffle partition's even share of the rows, but no smaller than this.
+MIN_ROWS_PER_SLICE = 20_000
 # Slices grow beyond the setting rather than exceed this number, which bounds the broadcast of their cut points.
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 20
@@ -30,6 +31,12 @@ def _position(order: Sequence[str]) -> str:
     return f"named_struct({fields})"
 
 
+def _rows_per_slice(spark: SparkSession, total: int) -> int:
+    even_share = total // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = int(spark.conf.get(ROWS_PER_SLICE_SETTING, None) or max(MIN_ROWS_PER_SLICE, even_share // 3))
+    return max(wanted, math.ceil(total / MAX_SLICES))
+
+
 @dataclass(frozen=True)
 class Slicing:
     """The points at which the ordered rows of each crowded key are cut; none if no key is crowded.
@@ -53,14 +60,13 @@ class Slicing:
         ``rows`` should be cheap to read again, such as a stored table, and have no null keys. The slicing also
         serves any frame that holds a small multiple of these rows, or part of them.
         """
-        wanted = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-        large = rows.groupBy(*keys).count().where(f"count > {wanted}")
-        large, measured = cut_and_measure(large, total="nvl(sum(count), 0)", largest="nvl(max(count), 0)")
-        slice_rows = max(wanted, math.ceil(measured["total"] / MAX_SLICES))
+        sizes = rows.groupBy(*keys).count()
+        sizes, measured = cut_and_measure(sizes, total="nvl(sum(count), 0)", largest="nvl(max(count), 0)")
+        slice_rows = _rows_per_slice(rows.sparkSession, measured["total"])
         if measured["largest"] <= slice_rows:
             return cls(keys)
 
-        crowded_keys = F.broadcast(large.where(f"count > {slice_rows}"))
+        crowded_keys = F.broadcast(sizes.where(f"count > {slice_rows}"))
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         probes = rows.sample(stride / slice_rows, seed=0).join(crowded_keys, list(keys), "left_semi")
         points = f"filter(sort_array(collect_list({_position(order)})), (_point, _n) -> (_n + 1) % {stride} = 0)"
@@ -79,6 +85,10 @@ class Slicing:
         """Bring each key's rows together if that is safe, so that every later step by key shares this one shuffle."""
         return rows if self.crowded else rows.repartition(*self.keys)
 
+    def crowded_rows(self, rows: DataFrame) -> DataFrame:
+        """Only the rows of keys that are cut. Spark moves this filter down to where the rows are read."""
+        return rows.join(F.broadcast(self.cuts.select(*self.keys)), list(self.keys), "left_semi")
+
     def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add ``SLICE``, which never decreases along ``order`` and is null for keys that stay whole."""
         rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")

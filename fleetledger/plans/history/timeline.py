@@ -1,4 +1,8 @@
-"""The status history read as observations: one health per service, environment and time."""
+"""The status history read as polls, and as observations: one health per service, environment and time.
+
+Most polls repeat a status text that is already known. Wherever a report allows it, polls are therefore counted or
+merged by their text first, and only what is left is parsed and spread over its environments.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +11,24 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.functions.evaluation import once
 from fleetledger.functions.health import is_status
 from fleetledger.operators.keyed import latest
-from fleetledger.operators.sequences import runs, with_neighbours
+from fleetledger.operators.sequences import as_runs, condense_runs, merge_runs, with_neighbours
 from fleetledger.operators.slicing import Slicing
 from fleetledger.sources.tables import read_table
 
 PRODUCTION = "prod"
 STAGING = "staging"
+HEALTHS = ("healthy", "degraded", "unknown")
 # The observations of one service in one environment form a series.
 SERIES = ["service_id", "environment"]
 
+_IS_KNOWN = "health IN ('healthy', 'degraded')"
+
 
 def is_poll() -> Column:
-    """Whether a history row can be read as observations: it has a service, and a JSON object of strings as status."""
+    """Whether a history row can be read: it has a service, and a JSON object of strings as its status."""
     return F.col("service_id").isNotNull() & is_status("status")
 
 
@@ -34,46 +42,44 @@ def slice_services(history: DataFrame) -> Slicing:
     return Slicing.measure(history.where("service_id IS NOT NULL"), ["service_id"], ["date_created"])
 
 
-def observations_of(polls: DataFrame) -> DataFrame:
-    """``service_id``, ``environment``, ``observed_at``, ``health`` and ``history_id`` from rows that are polls.
+def polls_of(history: DataFrame) -> DataFrame:
+    """``service_id``, ``observed_at``, ``history_id`` and ``status`` of the readable row with the greatest id."""
+    readable = history.withColumn("readable", once(is_poll())).where("readable")
+    polls = readable.selectExpr("service_id", "date_created AS observed_at", "id AS history_id", "status")
+    return latest(polls, ["service_id", "observed_at"], ["history_id"])
 
-    Of several rows for one service and time the greatest id counts, and of a repeated key its last value.
-    """
-    chosen = latest(polls.select("service_id", "date_created", "id", "status"), ["service_id", "date_created"], ["id"])
+
+def per_environment(rows: DataFrame) -> DataFrame:
+    """One row for each ``environment`` of the ``status``, with its ``health``. A repeated key's last value counts."""
     return (
-        chosen.selectExpr("*", "from_json(status, 'MAP<STRING, STRING>') AS pairs")
-        .selectExpr("*", "reverse(map_keys(pairs)) AS names", "reverse(map_values(pairs)) AS words")
-        .selectExpr("*", "explode(array_distinct(names)) AS environment")
+        rows.selectExpr("*", "from_json(status, 'MAP<STRING, STRING>') AS _pairs")
+        .selectExpr("*", "reverse(map_keys(_pairs)) AS _names", "reverse(map_values(_pairs)) AS _words")
+        .selectExpr("*", "explode(array_distinct(_names)) AS environment")
         .selectExpr(
-            *SERIES,
-            "date_created AS observed_at",
-            "element_at(words, CAST(array_position(names, environment) AS INT)) AS health",
-            "id AS history_id",
+            "* EXCEPT (status, _pairs, _names, _words)",
+            "element_at(_words, CAST(array_position(_names, environment) AS INT)) AS health",
         )
     )
 
 
-def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All observations, for reports that only count them."""
-    return observations_of(read_table(spark, data_dir, "status_history").where(is_poll()))
-
-
 @dataclass(frozen=True)
 class Timeline:
-    """Observations laid out for work along each series.
+    """Polls laid out for work along each series, and which of their observations are of interest.
 
     Ordinarily the history is shuffled once, by service, and every step below runs on that layout. A service with too
     many rows for one task is cut into slices of time instead.
     """
 
-    observations: DataFrame
+    polls: DataFrame
     slicing: Slicing
+    conditions: tuple[Column, ...] = ()
+    three_classes: bool = False
 
     @classmethod
     def of(cls, history: DataFrame) -> Timeline:
         """The timeline of a history table."""
         slicing = slice_services(history)
-        return cls(observations_of(slicing.gather(history.where(is_poll()))).drop("history_id"), slicing)
+        return cls(polls_of(slicing.gather(history.where("service_id IS NOT NULL"))).drop("history_id"), slicing)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Timeline:
@@ -81,28 +87,41 @@ class Timeline:
         return cls.of(read_table(spark, data_dir, "status_history"))
 
     def known(self) -> Timeline:
-        """Only the ``healthy`` and ``degraded`` observations, so that a blind poll neither starts nor ends anything."""
-        return replace(self, observations=self.observations.where("health IN ('healthy', 'degraded')"))
+        """Only ``healthy`` and ``degraded`` observations, so that a blind poll neither starts nor ends anything."""
+        return replace(self, conditions=(*self.conditions, F.expr(_IS_KNOWN)))
 
     def within(self, *environments: str) -> Timeline:
         """Only the observations of those environments."""
-        return replace(self, observations=self.observations.where(F.col("environment").isin(*environments)))
+        return replace(self, conditions=(*self.conditions, F.col("environment").isin(*environments)))
 
     def in_three_classes(self) -> Timeline:
         """With every health other than ``healthy`` and ``degraded`` read as ``unknown``."""
-        health = F.expr("IF(health IN ('healthy', 'degraded'), health, 'unknown')")
-        return replace(self, observations=self.observations.withColumn("health", health))
+        return replace(self, three_classes=True)
+
+    def observed(self, rows: DataFrame) -> DataFrame:
+        """The observations of interest in polls, or in groups of polls that share a ``status``."""
+        observations = per_environment(rows)
+        for condition in self.conditions:
+            observations = observations.where(condition)
+        if self.three_classes:
+            return observations.withColumn("health", F.expr(f"IF({_IS_KNOWN}, health, 'unknown')"))
+        return observations
 
     def with_neighbours(self, **wanted: tuple[str, int]) -> DataFrame:
         """The observations with values of earlier or later ones of their series; see ``with_neighbours``."""
-        return with_neighbours(self.observations, SERIES, ["observed_at"], self.slicing, **wanted)
+        return with_neighbours(self.observed(self.polls), SERIES, ["observed_at"], self.slicing, **wanted)
+
+    def stretches(self, opening: int = 1) -> DataFrame:
+        """Runs of equal health in each series that are not yet maximal; see ``condense_runs``."""
+        polls = as_runs(self.polls, "observed_at")
+        return self.observed(condense_runs(polls, ["service_id"], "status", self.slicing, opening))
 
-    def periods(self, opening: int = 1) -> DataFrame:
-        """One row per stretch of unchanged health in a series; see ``runs`` for the columns."""
-        return runs(self.observations, SERIES, "observed_at", "health", self.slicing, opening)
+    def periods(self) -> DataFrame:
+        """One row per maximal run of unchanged health in a series; see ``merge_runs`` for the columns."""
+        return merge_runs(self.stretches(), SERIES, "health", self.slicing)
 
     def incidents(self) -> DataFrame:
-        """One row per stretch of degraded observations. It ends at the next healthy one, or is open without one."""
+        """One row per run of degraded observations. It ends at the next healthy one, or is open without one."""
         return (
             self.known()
             .periods()
@@ -118,5 +137,10 @@ class Timeline:
 
     def degraded_counts(self) -> DataFrame:
         """Per series, its healthy and degraded ``observations`` and how many of them are ``degraded``."""
-        series = self.known().observations.groupBy(*SERIES)
-        return series.agg(F.expr("count(1) AS observations"), F.expr("count_if(health = 'degraded') AS degraded"))
+        counted = self.known().observed(self.polls.groupBy("service_id", "status").count())
+        return counted.groupBy(*SERIES).agg(F.expr("sum(count) AS observations"), count_of("degraded"))
+
+
+def count_of(health: str) -> Column:
+    """An aggregate, named after the health, that adds up the ``count`` of the rows that have it."""
+    return F.expr(f"sum(IF(health = '{health}', count, 0)) AS {health}")

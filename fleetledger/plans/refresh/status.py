@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.evaluation import fields_once
 from fleetledger.functions.health import read_health, status_text
 from fleetledger.functions.identifiers import record_id
-from fleetledger.functions.times import iso_text
+from fleetledger.functions.times import iso_text, time_literal
 from fleetledger.operators.keyed import lookup
 from fleetledger.plans.catalog.services import catalog_from, environment_names, in_each_environment
 from fleetledger.plans.refresh.answers import REQUEST_COUNTS, Answers, LoggedAnswers
@@ -78,7 +78,8 @@ def refresh_statuses(store: Store, answers: Answers, run: Run, cluster: str = DE
         answered = answered.withColumn("body", F.expr("IF(problem IS NULL, NULL, body)"))
         answered, counts = cut_and_measure(answered, **REQUEST_COUNTS)
 
-        built = build_records(catalog.withColumn("run_at", run.start), answered, TARGET, environments, answers.asked_at(run))
+        in_run = catalog.withColumn("run_at", time_literal(run.started_at))
+        built = build_records(in_run, answered, TARGET, environments, time_literal(answers.asked_at(run)))
         failed = answered.where("status_code <> 200").select(*HEALTH_REQUEST, "status_code", "fetched_at")
         records = run.stage_outcome(
             records=built.drop("run_at"),

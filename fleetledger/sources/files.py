@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from typing import Any
 
@@ -52,6 +53,12 @@ class Folder:
         """Write an empty file, anew if it exists."""
         self._files.create(self._child(name), True).close()
 
+    def date_in_name_order(self) -> None:
+        """Give its files modification times that rise with their names, the order in which a stream then reads them."""
+        now = int(time.time() * 1000)
+        for age, name in enumerate(sorted(self.names(), reverse=True)):
+            self._files.setTimes(self._child(name), now - age * 1000, -1)
+
     def remove_file(self, name: str) -> None:
         """Remove one file. Callers only pass names that they made up and wrote themselves."""
         self._files.delete(self._child(name), False)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, groupby, product
 from random import Random
@@ -19,7 +19,14 @@ from fleetledger.operators.keyed import latest, lookup
 from fleetledger.operators.pairs import tile, tiled_join
 from fleetledger.operators.percentiles import exact_percentiles
 from fleetledger.operators.positions import number_rows
-from fleetledger.operators.sequences import runs, with_neighbours, with_running, with_trailing_count
+from fleetledger.operators.sequences import (
+    as_runs,
+    condense_runs,
+    merge_runs,
+    with_neighbours,
+    with_running,
+    with_trailing_count,
+)
 from fleetledger.operators.similarity import one_edit_apart, similar_sets
 from fleetledger.operators.slicing import ROWS_PER_SLICE_SETTING, SLICE, Slicing
 from tests.tables import rows_of
@@ -69,7 +76,9 @@ def test_runs_are_stitched_across_slices(measured, series):
         groups = [(value, [time for time, _ in group]) for value, group in groupby(points, lambda point: point[1])]
         for before, (value, times), after in zip([(None,), *groups], groups, [*groups[1:], (None, [None])]):
             expected.append((key, value, times[0], times[-1], len(times), before[0], after[1][0], times[:3]))
-    assert rows_of(runs(frame, ["key"], "time", "value", slicing, opening=3)) == sorted(expected)
+    single = as_runs(frame, "time")
+    for runs in (single, condense_runs(single, ["key"], "value", slicing, opening=3)):
+        assert rows_of(merge_runs(runs, ["key"], "value", slicing, opening=3)) == sorted(expected)
 
 
 def test_trailing_counts_exclude_the_far_end(measured, series):
