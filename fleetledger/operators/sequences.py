@@ -89,6 +89,13 @@ def with_running(
     )
 
 
+def with_total(rows: DataFrame, keys: Sequence[str], slicing: Slicing, amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows of each row's key."""
+    if slicing.crowded:
+        return lookup(rows, rows.groupBy(*keys).agg(F.expr(f"sum({amount}) AS {name}")), keys)
+    return rows.selectExpr("*", f"sum({amount}) OVER (PARTITION BY {', '.join(keys)}) AS {name}")
+
+
 def as_runs(rows: DataFrame, time: str) -> DataFrame:
     """Each row as a run of its own: ``time`` becomes ``first_at``, ``last_at`` and ``first_times``; ``length`` is 1."""
     return rows.selectExpr(

@@ -20,7 +20,9 @@ _CATALOG_TABLES = ("services", "applications", "service_types")
 
 def with_id_names(services: DataFrame) -> DataFrame:
     """The services table with its three id columns named as they are everywhere else."""
-    return services.withColumnsRenamed({"id": "service_id", "application": "application_id", "service_type": "service_type_id"})
+    return services.withColumnsRenamed(
+        {"id": "service_id", "application": "application_id", "service_type": "service_type_id"}
+    )
 
 
 def join_applications(services: DataFrame, applications: DataFrame, how: str = "left") -> DataFrame:
@@ -35,7 +37,9 @@ def join_service_types(services: DataFrame, service_types: DataFrame, how: str =
     return lookup(services, labels, ["service_type_id"], how)
 
 
-def labelled_services(services: DataFrame, applications: DataFrame, service_types: DataFrame, how: str = "left") -> DataFrame:
+def labelled_services(
+    services: DataFrame, applications: DataFrame, service_types: DataFrame, how: str = "left"
+) -> DataFrame:
     """Every service with both labels. With ``how="full"``, unused applications and types get a row each too."""
     return join_service_types(join_applications(with_id_names(services), applications, how), service_types, how)
 

@@ -10,6 +10,7 @@ from fleetledger.functions.health import read_health
 from fleetledger.functions.languages import language_problem
 from fleetledger.operators.json_shapes import paths_and_kinds, skeleton
 from fleetledger.plans.polling.logs import both_logs
+from fleetledger.sources.files import Folder, unique_name
 from fleetledger.sources.published import PublishedTable
 from fleetledger.sources.scratch import work_dir
 from fleetledger.sources.tables import read_table
@@ -18,15 +19,22 @@ from fleetledger.sources.tables import read_table
 def payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort every distinct response into a passed or a quarantined table, and return the latter with its reasons.
 
-    The two are the folders ``verdict=passed`` and ``verdict=quarantined`` of one write, so every body is parsed once
-    and no response can end up in both or in neither.
+    Both come out of one write, so every body is parsed once and no response can end up in both or in neither.
     """
+    out_dir = work_dir(spark, out_dir)
     reason = F.when(F.col("source") == "languages", language_problem()).otherwise(read_health()["problem"])
     checked = both_logs(spark, data_dir).distinct().withColumn("reason", once(reason))
-    checked = checked.withColumn("verdict", F.expr("IF(reason IS NULL, 'passed', 'quarantined')"))
-    table = PublishedTable(spark, f"{work_dir(spark, out_dir)}/checked_responses", checked.schema, "verdict", regroup=False)
-    table.replace(checked)
-    return table.read(["quarantined"]).select("source", "response_id", "run_at", "reason", "body")
+    files = Folder(spark, f"{out_dir}/checked_responses/{unique_name()}")
+    verdicts = checked.withColumn("verdict", F.expr("IF(reason IS NULL, 'passed', 'quarantined')"))
+    verdicts.write.parquet(files.path, partitionBy="verdict")
+
+    def publish_part(verdict: str) -> DataFrame:
+        table, part = PublishedTable(spark, f"{out_dir}/{verdict}_responses", checked.schema), f"verdict={verdict}"
+        table.replace_with_files(f"{files.path}/{part}" if files.has(part) else None)
+        return table.read()
+
+    publish_part("passed")
+    return publish_part("quarantined").select("source", "response_id", "run_at", "reason", "body")
 
 
 def health_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:

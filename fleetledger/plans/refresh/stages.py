@@ -102,7 +102,9 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extracted_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many services there are, and how many of them an extract of the catalog holds."""
-    return read_labelled(spark, data_dir).selectExpr("count(1) AS services", f"count_if({IN_CATALOG}) AS extracted_rows")
+    return read_labelled(spark, data_dir).selectExpr(
+        "count(1) AS services", f"count_if({IN_CATALOG}) AS extracted_rows"
+    )
 
 
 def union_chunk_results(
@@ -140,7 +142,9 @@ def response_outcome_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged run of both jobs, with the stamp that names its folders."""
-    return both_logs(spark, data_dir).select("source", "run_at").distinct().withColumn("run_stamp", stamp_text("run_at"))
+    return (
+        both_logs(spark, data_dir).select("source", "run_at").distinct().withColumn("run_stamp", stamp_text("run_at"))
+    )
 
 
 def _distinct_language_answers(spark: SparkSession, data_dir: str) -> DataFrame:

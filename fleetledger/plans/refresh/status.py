@@ -24,7 +24,16 @@ from fleetledger.sources.scratch import cut_and_measure, work_dir
 
 JOB = "status"
 DEFAULT_CLUSTER = "drc"
-RECORD_COLUMNS = ["id", "application_id", "service_id", "service_name", "service_type", "service_type_id", "status", "date_created"]
+RECORD_COLUMNS = [
+    "id",
+    "application_id",
+    "service_id",
+    "service_name",
+    "service_type",
+    "service_type_id",
+    "status",
+    "date_created",
+]
 
 
 def health_requests(catalog: DataFrame, environments: Sequence[str], cluster: str = DEFAULT_CLUSTER) -> DataFrame:
@@ -89,7 +98,9 @@ def refresh_statuses(store: Store, answers: Answers, run: Run, cluster: str = DE
         stamped = records.read().withColumn("run_stamp", F.lit(run.stamp))
         changed = store.update_services(stamped, "status")
         added = store.append_run(stamped, run.stamp)
-    return Report(JOB, snapshot.row_count, **counts, records=records.row_count, changed_services=changed, history_rows_added=added)
+    return Report(
+        JOB, snapshot.row_count, **counts, records=records.row_count, changed_services=changed, history_rows_added=added
+    )
 
 
 def deployment_status_refresh(

@@ -54,7 +54,9 @@ class FileStore:
         self.data_dir = data_dir
         self.out_dir = out_dir
         self.services = PublishedTable(spark, f"{out_dir}/services", _SERVICES, adopt=table_path(data_dir, "services"))
-        self.history = PublishedTable(spark, f"{out_dir}/status_history", _HISTORY, adopt=table_path(data_dir, "status_history"))
+        self.history = PublishedTable(
+            spark, f"{out_dir}/status_history", _HISTORY, adopt=table_path(data_dir, "status_history")
+        )
 
     def read(self, name: str) -> DataFrame:
         published = {"services": self.services, "status_history": self.history}
@@ -67,7 +69,9 @@ class FileStore:
         with self._turn_to_write(self.services):
             if progress and self.services.has_reached(progress):
                 return 0
-            updated, measured = measuring(apply_records(self.services.read(), records, column), services="count_if(changed)")
+            updated, measured = measuring(
+                apply_records(self.services.read(), records, column), services="count_if(changed)"
+            )
             self.services.replace(updated, progress)
         return measured.get["services"]
 

@@ -24,7 +24,9 @@ def version_type(column: str) -> str:
 def winning_records(records: DataFrame, column: str) -> DataFrame:
     """Each update key with the ``column`` of its newest record, and that record's ``<column>_version``."""
     present = set(records.columns)
-    fields = (name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in VERSION_FIELDS[column].items())
+    fields = (
+        name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in VERSION_FIELDS[column].items()
+    )
     newest = F.expr(f"max(struct(struct({', '.join(fields)}) AS {column}_version, {column})) AS _newest")
     return records.groupBy(*schemas.UPDATE_KEY).agg(newest).select(*schemas.UPDATE_KEY, "_newest.*")
 
@@ -37,7 +39,11 @@ def apply_records(services: DataFrame, records: DataFrame, column: str) -> DataF
     """
     version = f"{column}_version"
     key = ["application", "service_name", "service_type"]
-    winners = winning_records(records, column).selectExpr(*schemas.UPDATE_KEY, f"struct({version}, {column})").toDF(*key, "_newest")
+    winners = (
+        winning_records(records, column)
+        .selectExpr(*schemas.UPDATE_KEY, f"struct({version}, {column})")
+        .toDF(*key, "_newest")
+    )
 
     columns = services.columns
     applies, stored_version = "_newest IS NOT NULL", "NULL"

@@ -10,7 +10,7 @@ from fleetledger.plans.catalog import audits, exports, scorecard, services
 from fleetledger.plans.history import availability, correlation, incidents, transitions, upkeep
 from fleetledger.plans.languages import inventory, trends
 from fleetledger.plans.models import outliers, risk, service_types, stack_clusters
-from fleetledger.plans.polling import failures, payloads, volumes
+from fleetledger.plans.polling import deployments, failures, payloads, volumes
 from fleetledger.plans.refresh import command, languages, loads, previews, replay, stages, status
 from fleetledger.streaming import alerts, errors, health, refresh
 
@@ -28,6 +28,7 @@ TOPICS: dict[str, list[Query]] = {
         loads.staged_status_load,
         loads.status_history_append,
         loads.status_load_resume,
+        loads.unmatched_staged_records,
     ],
     "Catalog": [
         services.service_catalog,
@@ -53,6 +54,8 @@ TOPICS: dict[str, list[Query]] = {
         volumes.fetch_run_summary,
         volumes.approx_fetch_lag_quantiles,
         volumes.heavy_request_targets,
+        deployments.out_of_sync_deployments,
+        deployments.degraded_resource_kinds,
     ],
     "Languages": [
         inventory.service_language_shares,

@@ -46,7 +46,6 @@ class PublishedTable:
 
     ``adopt`` names existing Parquet data that the table starts with. It is read in place, never copied or changed,
     and columns that it lacks are null. ``partition_by`` names a never-null column of dates, digits or plain words.
-    With only a few large partitions, ``regroup=False`` saves the shuffle that keeps the number of files down.
     If two writers race, the slower one fails with ``FileExistsError`` and changes nothing.
     """
 
@@ -57,7 +56,6 @@ class PublishedTable:
         schema: str | StructType,
         partition_by: str | None = None,
         adopt: str | None = None,
-        regroup: bool = True,
     ):
         if adopt and partition_by:
             raise ValueError("adopted data is not divided into partitions, so it cannot start a partitioned table")
@@ -66,7 +64,6 @@ class PublishedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self._adopt = adopt
-        self._regroup = regroup
         self._versions = Folder(spark, f"{root}/_versions")
 
     @classmethod
@@ -119,6 +116,12 @@ class PublishedTable:
             version.adopted, version.writes = None, self._write(rows)
             self._commit(version, progress)
 
+    def replace_with_files(self, folder: str | None) -> None:
+        """Make Parquet data that is already written the whole table, where it lies; ``None`` empties the table."""
+        version = self._current()
+        version.adopted, version.writes = folder, {}
+        self._commit(version, None)
+
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add ``rows`` without rewriting the existing ones."""
         version = self._current()
@@ -152,12 +155,11 @@ class PublishedTable:
         if not self.partition_by:
             rows.write.parquet(path)
             return {name: {}}
-        if self._regroup:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(path, partitionBy=self.partition_by)
+        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+        rows.hint("rebalance", self.partition_by).write.parquet(path, partitionBy=self.partition_by)
         prefix = f"{self.partition_by}="
-        values = [entry.removeprefix(prefix) for entry in Folder(self.spark, path).names() if entry.startswith(prefix)]
+        entries = Folder(self.spark, path).names()
+        values = [entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix)]
         return {name: dict.fromkeys(values, True)} if values else {}
 
     def _commit(self, version: _Version, progress: Progress | None) -> None:

@@ -31,6 +31,7 @@ ODD_DOCUMENTS = [
     f"[{document('Healthy')}]",
     *map(document, ["healthy", "1", 1, True, None, {"a": 1}, ""]),
 ]
+WORDS = ["Healthy", "Healthy", "Healthy", "Suspended", "Progressing", "Missing", "Degraded", "Unknown"]
 CODES = [200] * 14 + [None, 204, 401, 403, 404, 429, 500, 503, 599, 600]
 
 
@@ -142,14 +143,25 @@ def _language_responses(random: Random) -> list[tuple]:
     return _with_copies(random, rows)
 
 
+def _document(random: Random) -> str | None:
+    if random.random() < 0.35:
+        return random.choice(ODD_TEXTS + ODD_DOCUMENTS)
+    kinds = random.choices(["Job", "Service", None], k=random.randrange(3))
+    status = {
+        "resources": [{"kind": kind, "health": {"status": random.choice(WORDS)}} for kind in kinds],
+        "sync": {"status": random.choice(["Synced", "OutOfSync", "Unknown"])},
+        "health": {"status": random.choice(WORDS)},
+    }
+    return json.dumps({"status": status})
+
+
 def _health_responses(random: Random) -> list[tuple]:
-    words = ["Healthy", "Healthy", "Healthy", "Suspended", "Progressing", "Missing", "Degraded", "Unknown"]
     rows = []
     for number in random.sample(range(1500), 1500):
         target = random.choice(["backend", "data", "data-sync"]), random.choice(NAMES[:-2])
         target = ("backend", "api") if random.random() < 0.33 else target
         place = random.choice(["prod", "prod", "dev", "Staging", "staging"]), random.choice(["drc"] * 5 + ["edge"])
-        body = random.choice(ODD_TEXTS + ODD_DOCUMENTS) if random.random() < 0.35 else document(random.choice(words))
         run = random.choice([23, 24, 26, 26.5])
-        rows.append((number, at(run), *target, *place, *_answer(random, body, run + random.randint(-1, 12) / 12)))
+        answer = _answer(random, _document(random), run + random.randint(-1, 12) / 12)
+        rows.append((number, at(run), *target, *place, *answer))
     return _with_copies(random, rows)

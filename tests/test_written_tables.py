@@ -61,8 +61,11 @@ def test_a_second_retention_removes_nothing(spark, messy_dir, tmp_path):
 
 def test_every_response_is_passed_or_quarantined_once(spark, messy_dir, tmp_path):
     payload_quarantine(spark, messy_dir, str(tmp_path))
-    table = PublishedTable.open(spark, f"{tmp_path}/checked_responses")
+    passed, quarantined = (
+        rows_of(PublishedTable.open(spark, f"{tmp_path}/{verdict}_responses").read(), "source", "response_id")
+        for verdict in ("passed", "quarantined")
+    )
     tables = messy_tables(seed=1)
     logs = {"languages": tables["language_responses"], "health": tables["health_responses"]}
-    assert table.partitions() == {"passed", "quarantined"}
-    assert rows_of(table.read(), "source", "response_id") == sorted({(name, row[0]) for name in logs for row in logs[name]})
+    assert passed and quarantined
+    assert sorted(passed + quarantined) == sorted({(name, row[0]) for name in logs for row in logs[name]})
