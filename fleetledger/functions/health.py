@@ -55,7 +55,8 @@ def _read_answer(code: str, body: str) -> str:
 
 def _classify(word: str) -> str:
     degraded = ", ".join(f"'{name}'" for name in DEGRADED_WORDS)
-    return f"CASE WHEN {word} = '{HEALTHY_WORD}' THEN 'healthy' WHEN {word} IN ({degraded}) THEN 'degraded' ELSE 'unknown' END"
+    return f"""CASE WHEN {word} = '{HEALTHY_WORD}' THEN 'healthy'
+                    WHEN {word} IN ({degraded}) THEN 'degraded' ELSE 'unknown' END"""
 
 
 def classify_health(word: str) -> Column:

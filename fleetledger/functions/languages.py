@@ -55,7 +55,8 @@ def compact_breakdown(text: str) -> Column:
     place and its last share, and a whole number stays distinct from the same number written with a fraction.
     """
     share = "element_at(map_values(_pairs), -CAST(array_position(reverse(map_keys(_pairs)), _name) AS INT))"
-    entry = f"concat({json_text.ascii_string('_name')}, ':', {let('_share', share, json_text.shortest_number('_share'))})"
+    number = let("_share", share, json_text.shortest_number("_share"))
+    entry = f"concat({json_text.ascii_string('_name')}, ':', {number})"
     entries = f"array_join(transform(array_distinct(map_keys(_pairs)), _name -> {entry}), ',')"
     rebuilt = let("_pairs", f"from_json({text}, 'MAP<STRING, STRING>')", f"concat('{{', {entries}, '}}')")
     names = f"""regexp_extract_all({text}, '"[^"]*+"', 0)"""

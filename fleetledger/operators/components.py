@@ -17,7 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of passes, and a hub's neighbours are only ever aggregated, never gathered.
     """
     one, other = edges.columns
-    edges = edges.where(f"{one} <> {other}").selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
+    edges = edges.where(f"{one} <> {other}").selectExpr(
+        f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
+    )
     edges, measured = store_and_measure(edges.distinct(), rewired="count(1)")
     while measured["rewired"]:
         edges, measured = store_and_measure(_join_lower_ends(_skip_ahead(edges)), rewired="count_if(moved)")
@@ -31,7 +33,9 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _skip_ahead(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, ["low"], "left").selectExpr("high", "nvl(lowest, low) AS low", "lowest IS NOT NULL AS moved")
+    return lookup(edges, onward, ["low"], "left").selectExpr(
+        "high", "nvl(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+    )
 
 
 def _join_lower_ends(edges: DataFrame) -> DataFrame:

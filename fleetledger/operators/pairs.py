@@ -25,7 +25,8 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     size = int(spark.conf.get(ROWS_PER_TILE_SETTING, str(DEFAULT_ROWS_PER_TILE)))
     sides = left.selectExpr(*keys, "true AS _is_left").unionByName(right.selectExpr(*keys, "false AS _is_left"))
     grids = sides.groupBy(*keys).agg(
-        F.expr(f"ceil(count_if(_is_left) / {size}) AS _rows"), F.expr(f"ceil(count_if(NOT _is_left) / {size}) AS _columns")
+        F.expr(f"ceil(count_if(_is_left) / {size}) AS _rows"),
+        F.expr(f"ceil(count_if(NOT _is_left) / {size}) AS _columns")
     )
     grids, measured = cut_and_measure(grids.where("_rows * _columns > 1"), crowded_keys="count(1)")
     if not measured["crowded_keys"]:

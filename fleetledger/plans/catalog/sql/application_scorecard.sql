@@ -1,7 +1,8 @@
 -- Services, languages and stored production health per application.
 -- uses: service_catalog, listed_languages, status_entries
 WITH production AS (
-    SELECT application AS application_id, health FROM services JOIN status_entries USING (status) WHERE environment = 'prod'
+    SELECT application AS application_id,
+           health FROM services JOIN status_entries USING (status) WHERE environment = 'prod'
 )
 SELECT a.id AS application_id, a.application,
        (SELECT count(*) FROM services s WHERE s.application = a.id) AS services,

@@ -9,6 +9,7 @@ WITH onsets AS (
     GROUP BY ALL
 )
 SELECT a.service_id AS service_a, b.service_id AS service_b, a.application AS application_id,
-       len(list_intersect(a.hours, b.hours)) AS shared_hours, shared_hours / (len(a.hours) + len(b.hours) - shared_hours) AS jaccard
+       len(list_intersect(a.hours, b.hours)) AS shared_hours,
+       shared_hours / (len(a.hours) + len(b.hours) - shared_hours) AS jaccard
 FROM onsets a JOIN onsets b ON a.application = b.application AND a.service_id < b.service_id
 WHERE shared_hours >= 3 AND jaccard >= 0.5

@@ -5,7 +5,8 @@ WITH spans AS (
                     lead(observed_at) OVER (PARTITION BY service_id, environment ORDER BY observed_at)) AS until
     FROM observations
 ), pieces AS (
-    SELECT *, (epoch_us(least(until, day + INTERVAL 1 DAY)) - epoch_us(greatest(observed_at, day::TIMESTAMP))) / 1e6 AS held
+    SELECT *, (epoch_us(least(until, day + INTERVAL 1 DAY)) - epoch_us(greatest(observed_at, day::TIMESTAMP))) / 1e6
+               AS held
     FROM (SELECT *, unnest([observed_at::DATE, observed_at::DATE + 1]) AS day FROM spans)
 )
 SELECT service_id, environment, day,

@@ -1,6 +1,7 @@
 -- Hourly counts of catalog services' observations at three levels.
 -- uses: observations, service_catalog
-SELECT CASE grouping(o.environment, c.service_type) WHEN 0 THEN 'type' WHEN 1 THEN 'environment' ELSE 'hour' END AS level,
+SELECT CASE grouping(o.environment, c.service_type) WHEN 0 THEN 'type' WHEN 1 THEN 'environment'
+           ELSE 'hour' END AS level,
        hour_start, coalesce(o.environment, '*') AS environment, coalesce(c.service_type, '*') AS service_type,
        count(*) FILTER (health = 'healthy') AS healthy, count(*) FILTER (health = 'degraded') AS degraded,
        count(*) FILTER (health NOT IN ('healthy', 'degraded')) AS unknown, count(DISTINCT service_id) AS services

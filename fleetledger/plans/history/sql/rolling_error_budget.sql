@@ -1,6 +1,7 @@
 -- Degraded production observations against a budget of one percent, per hour and over 24 hours.
 -- uses: observations
-SELECT application_id, hour_start, (sum(seen) OVER day)::BIGINT AS observations_24h, (sum(bad) OVER day)::BIGINT AS degraded_24h,
+SELECT application_id, hour_start, (sum(seen) OVER day)::BIGINT AS observations_24h,
+       (sum(bad) OVER day)::BIGINT AS degraded_24h,
        bad / seen / 0.01 AS burn_1h, degraded_24h / observations_24h / 0.01 AS burn_24h
 FROM (
     SELECT s.application AS application_id, date_trunc('hour', observed_at) AS hour_start,

@@ -5,7 +5,8 @@ WITH usable AS (
     FROM language_answers WHERE language_answers.languages IS NOT NULL GROUP BY ALL
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY application, service_type, service_name ORDER BY fetched_at)
-            - row_number() OVER (PARTITION BY application, service_type, service_name, languages ORDER BY fetched_at) AS island
+            - row_number() OVER (PARTITION BY application, service_type, service_name, languages ORDER BY fetched_at)
+                AS island
     FROM usable
 )
 SELECT application, service_type, service_name, (row_number() OVER repository)::INT AS version, languages,

@@ -9,7 +9,8 @@ WITH steps AS (
 ), rates AS (
     SELECT service_id, service_type, signal, avg(holds::INT) AS rate, count(*) AS trials
     FROM (
-        SELECT service_id, service_type, unnest(['degraded', 'degraded_in_production', 'unknown', 'changing']) AS signal,
+        SELECT service_id, service_type,
+               unnest(['degraded', 'degraded_in_production', 'unknown', 'changing']) AS signal,
                unnest([state = 'degraded', CASE WHEN environment = 'prod' THEN state = 'degraded' END,
                        state = 'unknown', state <> previous]) AS holds
         FROM steps
@@ -17,9 +18,11 @@ WITH steps AS (
     WHERE holds IS NOT NULL GROUP BY ALL
 ), compared AS (
     SELECT *, avg(rate) OVER peers AS usual_rate,
-           (rate - usual_rate) / sqrt(var_pop(rate) OVER peers + (usual_rate * (1 - usual_rate) + 1 / trials) / trials) AS deviation
+           (rate - usual_rate) / sqrt(var_pop(rate) OVER peers + (usual_rate * (1 - usual_rate) + 1 / trials) / trials)
+               AS deviation
     FROM rates
-    WINDOW peers AS (PARTITION BY service_type, signal ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+    WINDOW peers AS (PARTITION BY service_type,
+        signal ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
 ), scored AS (
     SELECT service_id, service_type, max(trials) OVER service AS observations,
            round(sqrt(sum(deviation * deviation) OVER service), 6) AS score, signal, rate, usual_rate

@@ -3,5 +3,6 @@ SELECT DISTINCT 'languages' AS source, response_id, run_at, [application, servic
        status_code, error, fetched_at
 FROM language_responses
 UNION ALL
-SELECT DISTINCT 'health', response_id, run_at, [service_name, service_type, environment, cluster], status_code, error, fetched_at
+SELECT DISTINCT 'health', response_id, run_at, [service_name, service_type, environment, cluster], status_code, error,
+       fetched_at
 FROM health_responses

@@ -15,7 +15,8 @@ SELECT path,
        CASE coalesce(json_type(node), 'NULL')
            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind,
-       count(DISTINCT response_id) AS responses, count(*) AS occurrences, min(run_at) AS first_run, max(run_at) AS last_run
+       count(DISTINCT response_id) AS responses, count(*) AS occurrences, min(run_at) AS first_run,
+       max(run_at) AS last_run
 FROM nodes JOIN successes USING (body)
 WHERE trail <> ''
 GROUP BY ALL

@@ -4,4 +4,5 @@ FROM (
     SELECT languages AS text FROM services UNION SELECT status FROM services UNION SELECT status FROM status_history
     UNION SELECT body FROM language_responses UNION SELECT body FROM health_responses
 )
-WHERE json_valid(text) AND NOT regexp_matches(regexp_replace(text, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf')
+WHERE json_valid(text) AND NOT regexp_matches(regexp_replace(text, '"([^"\\]|\\.)*"', '""', 'g'),
+    '(?i),\s*[}\]]|nan|inf')

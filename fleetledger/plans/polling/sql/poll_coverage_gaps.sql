@@ -4,10 +4,12 @@ WITH counted AS (
     SELECT * FROM health_responses WHERE cluster = 'drc' AND environment IN (SELECT environment FROM environments)
 ), targets AS (
     SELECT service_type, service_name, coalesce(services, 0) AS services, coalesce(polls, 0) AS polls, last_fetched_at,
-           (SELECT count(DISTINCT run_at) FROM counted) * (SELECT count(DISTINCT environment) FROM environments) AS expected_polls
+           (SELECT count(DISTINCT run_at) FROM counted) * (SELECT count(DISTINCT environment) FROM environments)
+               AS expected_polls
     FROM (SELECT service_type, service_name, count(*) AS services FROM service_catalog GROUP BY ALL)
     FULL JOIN (
-        SELECT service_type, service_name, count(DISTINCT (run_at, environment)) AS polls, max(fetched_at) AS last_fetched_at
+        SELECT service_type, service_name, count(DISTINCT (run_at, environment)) AS polls,
+               max(fetched_at) AS last_fetched_at
         FROM counted GROUP BY ALL
     ) USING (service_type, service_name)
 )

@@ -19,7 +19,9 @@ from fleetledger.sources.published import Progress, PublishedTable
 from fleetledger.sources.scratch import measuring
 from fleetledger.sources.tables import read_table, table_path
 
-_SERVICES = f"{schemas.SERVICES}, languages_version {version_type('languages')}, status_version {version_type('status')}"
+_SERVICES = (
+    f"{schemas.SERVICES}, languages_version {version_type('languages')}, status_version {version_type('status')}"
+)
 _HISTORY = f"{schemas.STATUS_HISTORY}, run_stamp STRING"
 _TABLE_WAIT_SECONDS = 3_600
 

@@ -5,7 +5,9 @@ WITH failed AS (
     WHERE status_code IS NULL OR status_code = 429 OR status_code BETWEEN 500 AND 599
     WINDOW target AS (PARTITION BY service_type, service_name ORDER BY fetched_at, response_id)
 )
-SELECT service_type, service_name, first_at, max(fetched_at) AS last_at, count(*) AS failures, count(DISTINCT environment) AS environments
-FROM (SELECT *, max(fetched_at) FILTER (starts) OVER (PARTITION BY service_type, service_name ORDER BY fetched_at) AS first_at FROM failed)
+SELECT service_type, service_name, first_at, max(fetched_at) AS last_at, count(*) AS failures,
+       count(DISTINCT environment) AS environments
+FROM (SELECT *, max(fetched_at) FILTER (starts) OVER (PARTITION BY service_type, service_name ORDER BY fetched_at)
+    AS first_at FROM failed)
 GROUP BY ALL
 HAVING count(*) > 1

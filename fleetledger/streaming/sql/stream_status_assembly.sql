@@ -7,7 +7,8 @@ WITH finals AS (
     ) = 1
 )
 SELECT run_at, service_type, service_name,
-       lower('{' || string_agg(to_json(environment) || ':"' || coalesce(health, 'unknown') || '"', ',' ORDER BY place) || '}') AS status,
+       lower('{' || string_agg(to_json(environment) || ':"' || coalesce(health, 'unknown') || '"', ',' ORDER BY place)
+           || '}') AS status,
        max(fetched_at) AS date_created, bool_and(response_id IS NOT NULL) AS complete
 FROM (SELECT * FROM (SELECT DISTINCT run_at, service_type, service_name FROM finals), listed_environments)
 LEFT JOIN finals USING (run_at, service_type, service_name, environment)

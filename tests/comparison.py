@@ -26,7 +26,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert [_described(column) for column in actual.schema] == [_described(column) for column in expected.schema]
     got, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for one, other in zip(got, wanted):
-        assert one == other or all(map(_same_value, one, other)), f"{one} != {other} ({len(got)} and {len(wanted)} rows)"
+        assert one == other or all(
+            map(_same_value, one, other)
+        ), f"{one} != {other} ({len(got)} and {len(wanted)} rows)"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 

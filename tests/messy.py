@@ -10,10 +10,44 @@ from random import Random
 
 from tests.tables import at, document
 
-NAMES = ["api", "api", "api", "Api ", "apj", "ap", "apis", "aapi", "pai", "x", "sync-x", "é", "😀", "", " ", "{env}", "o'k", None]
+NAMES = [
+    "api",
+    "api",
+    "api",
+    "Api ",
+    "apj",
+    "ap",
+    "apis",
+    "aapi",
+    "pai",
+    "x",
+    "sync-x",
+    "é",
+    "😀",
+    "",
+    " ",
+    "{env}",
+    "o'k",
+    None,
+]
 LANGUAGES = ["Go", "go", "C++", "Élision", "Vim Script", " R", "Shell", "C#"]
 SHARES = ["50", "50.0", "50.00", "0", "0.0", "12.5", "80.50", "1e1", "0.00001", "100"]
-ODD_TEXTS = [None, "", "{}", "{ }", "[]", "null", "7", '"x"', "{", "{'a':1}", '{"a":1,}', "{} {}", '{"a":NaN}', "<html>"]
+ODD_TEXTS = [
+    None,
+    "",
+    "{}",
+    "{ }",
+    "[]",
+    "null",
+    "7",
+    '"x"',
+    "{",
+    "{'a':1}",
+    '{"a":1,}',
+    "{} {}",
+    '{"a":NaN}',
+    "<html>",
+]
 ODD_BREAKDOWNS = ['{"Go":"most"}', '{"Go":null}', '{"Go":1,"C":[2]}', '{"Go":1} x', '{"\\u00c9lision":3,"a\\"b\\/":3}']
 ODD_STATUSES = ['{"prod":1}', '{"prod":"degraded","qa":null}', '{"prod":"healthy"} x', '{"pr\\u006fd" : "degraded"}']
 ODD_DOCUMENTS = [
@@ -92,13 +126,17 @@ def _status(random: Random, production: str) -> str | None:
 def _history(random: Random) -> list[tuple]:
     outages = [set(random.sample(range(70), count)) for count in (6, 12, 30)]
     moments = [(1, random.randrange(280) / 4) for _ in range(600)]
-    moments += [(service, hour) for service in [None, 999, *range(2, 24)] for hour in range(70) if random.random() < 0.85]
+    moments += [
+        (service, hour) for service in [None, 999, *range(2, 24)] for hour in range(70) if random.random() < 0.85
+    ]
     moments += random.choices(moments, k=150) + [(2, 120), (3, 120.25), (24, 72)]
     rows = []
     for number, (service, hour) in enumerate(moments):
         down = (int(hour) in outages[(service or 0) % 3]) != (random.random() < 0.01)
         status = _status(random, "degraded" if down else "healthy")
-        rows.append((f"{random.getrandbits(16):04x}-{number}", service, status, at(hour, 0, random.choice([0, 0, 0, 1]))))
+        rows.append(
+            (f"{random.getrandbits(16):04x}-{number}", service, status, at(hour, 0, random.choice([0, 0, 0, 1])))
+        )
     twins = [(f"{row[0]}-{twin}", twin, *row[2:]) for row in rows if row[1] == 4 for twin in range(30, 42)]
     return random.sample(rows + twins, len(rows + twins))
 
@@ -109,14 +147,23 @@ def _keys(random: Random, services: list[tuple], count: int) -> list[tuple]:
 
 
 def _staged_statuses(random: Random, services: list[tuple], history: list[tuple]) -> list[tuple]:
-    unreadable = ["", "2024-02-30T00:00:00", "2024-03-09 01:00:00", "2024-03-09T24:00:00", "2024-03-09T01:00:00Z", "2024-03-09"]
+    unreadable = [
+        "",
+        "2024-02-30T00:00:00",
+        "2024-03-09 01:00:00",
+        "2024-03-09T24:00:00",
+        "2024-03-09T01:00:00Z",
+        "2024-03-09",
+    ]
     rows = []
     for number, (service, application, name, kind) in enumerate(_keys(random, services, 150)):
         created = at(random.choice([26.5, 68, 69, 70, 120]), 0, random.choice([0, 0, 120000])).isoformat()
         created = random.choice(unreadable) if random.random() < 0.1 else created
         identifier = history[number][0] if random.random() < 0.15 else f"{random.getrandbits(16):04x}+{number}"
         run = (f"20240312{random.randrange(3):02}0000", random.randrange(3))
-        rows.append((identifier, application, service, name, "any", kind, _status(random, "degraded") or "", created, *run))
+        rows.append(
+            (identifier, application, service, name, "any", kind, _status(random, "degraded") or "", created, *run)
+        )
     return _with_copies(random, rows)
 
 
@@ -136,10 +183,19 @@ def _answer(random: Random, body: str | None, hour: float) -> tuple:
 def _language_responses(random: Random) -> list[tuple]:
     rows = []
     for number in random.sample(range(700), 700):
-        repository = random.choice(["shop", "shop", "bank", "", "Éa"]), random.choice(["backend", "data"]), random.choice(NAMES[:-1])
+        repository = random.choice(
+            ["shop", "shop", "bank", "", "Éa"]
+        ), random.choice(["backend", "data"]), random.choice(NAMES[:-1])
         repository = ("shop", "backend", "api") if random.random() < 0.33 else repository
         run = 24 * random.choice([-40, -9, 0, 1, 2, 3])
-        rows.append((number, at(run), *repository, *_answer(random, _breakdown(random), run + random.choice([0, 1, 2.5, 24, 30]))))
+        rows.append(
+            (
+                number,
+                at(run),
+                *repository,
+                *_answer(random, _breakdown(random), run + random.choice([0, 1, 2.5, 24, 30])),
+            )
+        )
     return _with_copies(random, rows)
 
 

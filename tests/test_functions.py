@@ -21,9 +21,13 @@ from tests.tables import document
 INVALID = object()
 
 spaces = st.sampled_from(["", "", " ", "\n  ", "\t\r"])
-names = st.one_of(st.sampled_from(["Go", "go", "C#", "Vim Script", "É", "1.50", "a ", " a", "a  b", "x: 1.0,"]), st.text(max_size=5))
+names = st.one_of(
+    st.sampled_from(["Go", "go", "C#", "Vim Script", "É", "1.50", "a ", " a", "a  b", "x: 1.0,"]), st.text(max_size=5)
+)
 numbers = st.one_of(
-    st.sampled_from(["100", "100.0", "80.50", "1.000", "-0", "-0.0", "0.0001", "0.00001", "1E2", "1e16", "1e999", "2e23"]),
+    st.sampled_from(
+        ["100", "100.0", "80.50", "1.000", "-0", "-0.0", "0.0001", "0.00001", "1E2", "1e16", "1e999", "2e23"]
+    ),
     st.from_regex(r"(0|[1-9][0-9]{0,7})(\.[0-9]{1,7})?", fullmatch=True),
     st.floats(0, 100).map(repr),
     st.floats(-1e30, 1e30).map("{:.11e}".format),
@@ -37,18 +41,24 @@ def quoted(texts):
 
 def objects(keys, values):
     member = st.tuples(spaces, quoted(keys), spaces, st.just(":"), spaces, values, spaces).map("".join)
-    return st.tuples(spaces, st.lists(member, max_size=4).map(lambda members: "{" + ",".join(members) + "}"), spaces).map("".join)
+    return st.tuples(
+        spaces, st.lists(member, max_size=4).map(lambda members: "{" + ",".join(members) + "}"), spaces
+    ).map("".join)
 
 
 def sometimes_damaged(texts):
     damage = st.sampled_from(['"', "\\", "}", "]", ",", "0", " x", "'", "\x00", ",1", ""])
-    cut = st.builds(lambda text, place, junk, skip: text[: -place or None] + junk + (text[-place:][skip:] if place else ""),
-                    texts, st.integers(0, 30), damage, st.integers(0, 1))
-    return st.one_of(texts, texts, cut)
+
+    def spoil(text: str, from_end: int, junk: str, skip: int) -> str:
+        return text[: -from_end or None] + junk + (text[-from_end:][skip:] if from_end else "")
+
+    return st.one_of(texts, texts, st.builds(spoil, texts, st.integers(0, 30), damage, st.integers(0, 1)))
 
 
 words = st.sampled_from(["Healthy", "Degraded", "Missing", "healthy", "1", "{}", "", "É\n\"", "end"])
-scalars = st.one_of(quoted(words), quoted(words), st.sampled_from(["null", "true", "17", "-1.50e3", "[]", '[{"a":[null]}]']))
+scalars = st.one_of(
+    quoted(words), quoted(words), st.sampled_from(["null", "true", "17", "-1.50e3", "[]", '[{"a":[null]}]'])
+)
 path_keys = st.sampled_from(["status", "status", "health", "health", "Status", "other"])
 documents = objects(path_keys, scalars | objects(path_keys, scalars | objects(path_keys, scalars)))
 
@@ -57,7 +67,9 @@ def examples(strategy, count: int = 1200) -> list[str]:
     """Draws all examples first, so that Spark evaluates them in one job."""
     drawn = []
 
-    @settings(max_examples=count, database=None, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
+    @settings(
+        max_examples=count, database=None, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck)
+    )
     @given(strategy)
     def draw(text):
         drawn.append(text)
@@ -123,7 +135,9 @@ def test_compact_breakdown_is_canonical_json(spark, breakdowns):
 def test_ranked_shares_fold_case_and_break_ties_by_name(spark, breakdowns):
     def expected(text):
         shares = {name.lower(): float(share) for name, share in flat_pairs(text, int, float) or ()}
-        return [{"language": name, "share": shares[name]} for name in sorted(shares, key=lambda n: (-shares[n], n))] or None
+        return [
+            {"language": name, "share": shares[name]} for name in sorted(shares, key=lambda n: (-shares[n], n))
+        ] or None
 
     assert_agrees(spark, breakdowns, languages.ranked_shares("value"), expected)
 
@@ -157,9 +171,16 @@ def test_skeletons_keep_paths_and_validity(spark, bodies, breakdowns):
 
 
 def test_statuses_are_objects_of_strings(spark):
-    texts = ODD_TEXTS + ODD_STATUSES + examples(sometimes_damaged(objects(st.sampled_from(["prod", "Prod"]), scalars)), 500)
+    texts = ODD_TEXTS + ODD_STATUSES + examples(
+        sometimes_damaged(objects(st.sampled_from(["prod", "Prod"]), scalars)), 500
+    )
     assert_agrees(spark, texts, health.is_status("value"), lambda text: flat_pairs(text, str) is not None)
-    assert_agrees(spark, texts, health.stored_health("value", "'prod'"), lambda text: dict(flat_pairs(text, str) or ()).get("prod"))
+    assert_agrees(
+        spark,
+        texts,
+        health.stored_health("value", "'prod'"),
+        lambda text: dict(flat_pairs(text, str) or ()).get("prod"),
+    )
 
 
 def test_long_texts_are_read_whole(spark):
@@ -179,16 +200,24 @@ def test_only_code_200_is_read(spark):
 
 def test_health_words_are_case_sensitive(spark):
     reported = ["Healthy", "Suspended", "Progressing", "Missing", "Degraded", "healthy", "Unknown", "Healthy ", None]
-    assert evaluate(spark, reported, health.classify_health("value")) == ["healthy"] + ["degraded"] * 4 + ["unknown"] * 4
+    assert evaluate(
+        spark, reported, health.classify_health("value")
+    ) == ["healthy"] + ["degraded"] * 4 + ["unknown"] * 4
 
 
 def test_status_text_keeps_order_and_names_that_differ_in_case(spark):
-    text = health.status_text(["prod", "dev", "DEV", 'É"'], "map('DEV', 'degraded', 'prod', 'healthy', 'other', 'healthy')")
+    text = health.status_text(
+        ["prod", "dev", "DEV", 'É"'], "map('DEV', 'degraded', 'prod', 'healthy', 'other', 'healthy')"
+    )
     assert evaluate(spark, [0], text) == ['{"prod":"healthy","dev":"unknown","dev":"degraded","\\u00c9\\"":"unknown"}']
 
 
 def test_times_ignore_the_session_zone(strained):
-    moments = [datetime(2024, 3, 10, 2, 37, 5, 120000), datetime(1969, 12, 31, 23, 59, 59), datetime(2024, 11, 3, 1, 30, 0, 1)]
+    moments = [
+        datetime(2024, 3, 10, 2, 37, 5, 120000),
+        datetime(1969, 12, 31, 23, 59, 59),
+        datetime(2024, 11, 3, 1, 30, 0, 1),
+    ]
     assert evaluate(strained, moments, times.iso_text("value")) == [moment.isoformat() for moment in moments]
     assert evaluate(strained, moments, times.stamp_text("value")) == [f"{moment:%Y%m%d%H%M%S}" for moment in moments]
     assert evaluate(strained, moments, times.clock_floor("value", 15))[:2] == [
@@ -199,7 +228,13 @@ def test_times_ignore_the_session_zone(strained):
 
 
 def test_only_whole_iso_times_are_parsed(spark):
-    texts = ["2024-03-10T02:30:00", "2024-03-10T02:30:00.1234567", "2024-02-30T00:00:00", "2024-03-10", "2024-03-10T02:30:00\n"]
+    texts = [
+        "2024-03-10T02:30:00",
+        "2024-03-10T02:30:00.1234567",
+        "2024-02-30T00:00:00",
+        "2024-03-10",
+        "2024-03-10T02:30:00\n",
+    ]
     parsed = [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 30, 0, 123456), None, None, None]
     assert evaluate(spark, texts, times.parse_iso("value")) == parsed
 

@@ -37,7 +37,10 @@ def series() -> dict[str, list[tuple[int, int]]]:
     random = Random(2)
     lengths = {"crowded": 300, "steady": 60, "short": 2, "single": 1}
     return {
-        key: [(time, 0 if key == "steady" else random.choice([0, 0, 0, 1, 2])) for time in sorted(random.sample(range(900), length))]
+        key: [
+            (time, 0 if key == "steady" else random.choice([0, 0, 0, 1, 2]))
+            for time in sorted(random.sample(range(900), length))
+        ]
         for key, length in lengths.items()
     }
 
@@ -53,7 +56,12 @@ def test_neighbours_reach_across_slices(measured, series):
     frame, slicing = measured
     found = with_neighbours(frame, ["key"], ["time"], slicing, back=("nullif(value, 0)", -3), ahead=("time", 1))
     assert rows_of(found) == sorted(
-        (key, *point, points[place - 3][1] or None if place > 2 else None, points[place + 1][0] if points[place + 1 :] else None)
+        (
+            key,
+            *point,
+            points[place - 3][1] or None if place > 2 else None,
+            points[place + 1][0] if points[place + 1 :] else None,
+        )
         for key, points in series.items()
         for place, point in enumerate(points)
     )
@@ -100,8 +108,12 @@ def test_percentiles_interpolate(measured, series):
 def test_only_the_crowded_key_is_cut_and_evenly_so(spark):
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE_SETTING, "2000")
-    rows = session.range(90_000).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key", "IF(id < 80000, 0, id) AS time", "id")
-    sizes = rows_of(Slicing.measure(rows, ["key"], ["time", "id"]).assign(rows, ["time", "id"]).groupBy("key", SLICE).count())
+    rows = session.range(90_000).selectExpr(
+        "IF(id % 3 = 0, -1, id % 500) AS key", "IF(id < 80000, 0, id) AS time", "id"
+    )
+    sizes = rows_of(
+        Slicing.measure(rows, ["key"], ["time", "id"]).assign(rows, ["time", "id"]).groupBy("key", SLICE).count()
+    )
     assert {key for key, piece, _ in sizes if piece is not None} == {-1}
     assert max(size for *_, size in sizes) < 5_000
     assert sum(size for *_, size in sizes) == 90_000
@@ -113,7 +125,9 @@ def test_lookup_lets_spark_split_a_crowded_key(spark):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id", "md5(string(id)) AS load")
+    rows = session.range(90_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, -1, id) AS key", "id", "md5(string(id)) AS load"
+    )
     joined = lookup(rows, latest(rows, ["key"], ["id"]).selectExpr("key", "id AS last"), ["key"], "left")
     summary = joined.groupBy("key").agg({"load": "max", "last": "max"})
     assert len(summary.collect()) == 60_001
@@ -129,7 +143,9 @@ def test_the_last_chunk_takes_the_remainder(strained, count, sizes):
 
 def test_slices_neither_overlap_nor_leave_gaps(strained):
     numbered = number_rows(strained.range(25), ["id"])
-    assert [row for start in (0, 10, 20, 30) for row in rows_of(numbered.slice(start, 10))] == [(n, n) for n in range(25)]
+    assert [
+        row for start in (0, 10, 20, 30) for row in rows_of(numbered.slice(start, 10))
+    ] == [(n, n) for n in range(25)]
     with pytest.raises(ValueError):
         numbered.chunks(0)
     with pytest.raises(ValueError):
@@ -155,14 +171,18 @@ def test_tiles_make_every_pair_once_and_stay_small(strained):
 
 
 def test_texts_one_edit_apart(any_session):
-    texts = [(scope, "".join(word)) for scope in (1, 2) for size in range(5 - scope) for word in product("aé😀", repeat=size)]
+    texts = [
+        (scope, "".join(word)) for scope in (1, 2) for size in range(5 - scope) for word in product("aé😀", repeat=size)
+    ]
 
     def close(one: str, other: str) -> bool:
         if len(one) == len(other):
             return sum(a != b for a, b in zip(one, other)) == 1
         return any(other[:place] + other[place + 1 :] == one for place in range(len(other)))
 
-    frame = any_session.createDataFrame([(n, *text) for n, text in enumerate(texts)], "class_id BIGINT, scope INT, text STRING")
+    frame = any_session.createDataFrame(
+        [(n, *text) for n, text in enumerate(texts)], "class_id BIGINT, scope INT, text STRING"
+    )
     pairs = combinations(enumerate(texts), 2)
     assert rows_of(one_edit_apart(frame)) == [(a, b) for (a, x), (b, y) in pairs if x[0] == y[0] and close(x[1], y[1])]
 
@@ -173,7 +193,9 @@ def test_similar_sets_of_every_size(spark, min_shared, min_jaccard):
     sizes = [size for size in (2, 4, 6, 9, 12, 13, 20, 25, 40, 41, 60, 82) for _ in range(25)]
     sets = list({(random.randrange(2), frozenset(random.sample(range(size * 3 // 2), size))) for size in sizes})
     rows = [(number, scope, sorted(items)) for number, (scope, items) in enumerate(sets)]
-    found = similar_sets(spark.createDataFrame(rows, "class_id BIGINT, scope INT, items ARRAY<INT>"), min_shared, min_jaccard)
+    found = similar_sets(
+        spark.createDataFrame(rows, "class_id BIGINT, scope INT, items ARRAY<INT>"), min_shared, min_jaccard
+    )
     assert sorted((min(a, b), max(a, b), *rest) for a, b, *rest in found.collect()) == [
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, (scope, x)), (b, (other_scope, y)) in combinations(enumerate(sets), 2)
@@ -185,7 +207,12 @@ def test_components_of_a_long_path_a_hub_and_a_ring(spark):
     path = Random(4).sample(range(200), 200)
     hub = [(1_500, leaf) for leaf in range(1_000, 1_400)]
     edges = [*zip(path, path[1:]), *hub, (-1, -2), (-2, -3), (-3, -1), (-1, -2), (9_000, 9_000)]
-    expected = [(-2, -3), (-1, -3), *((n, 0) for n in range(1, 200)), *((n, 1_000) for n in [*range(1_001, 1_400), 1_500])]
+    expected = [
+        (-2, -3),
+        (-1, -3),
+        *((n, 0) for n in range(1, 200)),
+        *((n, 1_000) for n in [*range(1_001, 1_400), 1_500]),
+    ]
     assert rows_of(connected_components(spark.createDataFrame(edges, "one BIGINT, other BIGINT"))) == expected
 
 

@@ -8,7 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetledger.plans.catalog.exports import catalog_chunk_split, catalog_name_order
-from fleetledger.plans.history.upkeep import health_observation_table, history_retention, latest_status_upsert, retained_rows
+from fleetledger.plans.history.upkeep import (
+    health_observation_table,
+    history_retention,
+    latest_status_upsert,
+    retained_rows,
+)
 from fleetledger.plans.polling.payloads import payload_quarantine
 from fleetledger.plans.refresh.loads import staged_language_load, staged_status_load, status_history_append
 from fleetledger.plans.refresh.replay import status_run_replay
@@ -26,7 +31,9 @@ def test_the_files_of_the_ordered_export_are_in_order(strained, sample_dir, tmp_
     count = catalog_name_order(strained, sample_dir, str(tmp_path)).count()
     files = sorted(tmp_path.rglob("*.parquet"))
     assert len(files) > 1
-    assert [place for file in files for place in pq.ParquetFile(file).read()["row_pos"].to_pylist()] == list(range(count))
+    assert [
+        place for file in files for place in pq.ParquetFile(file).read()["row_pos"].to_pylist()
+    ] == list(range(count))
 
 
 def test_each_chunk_can_be_read_alone(spark, messy_dir, tmp_path):
@@ -45,7 +52,9 @@ def test_replaying_one_run_replaces_only_its_folder(spark, messy_dir, tmp_path):
 
 def test_rebuilding_one_day_replaces_only_that_day(spark, messy_dir, tmp_path):
     whole = rows_of(health_observation_table(spark, messy_dir, f"{tmp_path}/out"))
-    corrected = write_tables(tmp_path / "in", status_history=[("a", 7, '{"qa":"x"}', at(24)), ("b", None, "{}", at(25))])
+    corrected = write_tables(
+        tmp_path / "in", status_history=[("a", 7, '{"qa":"x"}', at(24)), ("b", None, "{}", at(25))]
+    )
     rebuilt = health_observation_table(spark, corrected, f"{tmp_path}/out", date(2024, 3, 10))
     assert rows_of(rebuilt.where("day <> '2024-03-10'")) == [row for row in whole if row[4] != date(2024, 3, 10)]
     assert rows_of(rebuilt.where("day = '2024-03-10'"), "history_id") == [("a",)]
