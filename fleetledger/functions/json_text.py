@@ -68,7 +68,7 @@ def ascii_string(value: str) -> str:
 
 def shortest_number(token: str) -> str:
     """The usual spelling of a JSON number: ``100`` and ``100.0`` stay, ``80.50`` is ``80.5``, ``1E-5`` is ``1e-05``."""
-    spellings = "transform(array('%.14e', '%.15e', '%.16e'), _format -> format_string(_format, _number))"
+    spellings = "transform(sequence(0, 16), _digits -> format_string(concat('%.', string(_digits), 'e'), _number))"
     scientific = f"get(filter({spellings}, _spelling -> CAST(_spelling AS DOUBLE) = _number), 0)"
     positional = f"CAST(CAST({scientific} AS DECIMAL(38, 21)) AS STRING)"
     fraction = rf"""CASE

@@ -114,7 +114,8 @@ def root_problem(text: str | None) -> str | None:
 
 @pytest.fixture(scope="module")
 def breakdowns() -> list:
-    return ODD_TEXTS + ODD_BREAKDOWNS + examples(sometimes_damaged(objects(names, numbers)))
+    extremes = ['{"least":5e-324,"most":1.7976931348623157e308,"É":50.0}']
+    return ODD_TEXTS + ODD_BREAKDOWNS + extremes + examples(sometimes_damaged(objects(names, numbers)))
 
 
 @pytest.fixture(scope="module")
