@@ -32,6 +32,11 @@ class Folder:
     def _entries(self) -> list[Any]:
         return list(self._files.listStatus(self._root)) if self._files.exists(self._root) else []
 
+    def create(self) -> str:
+        """Make sure that it exists, and return its full URI, which means the same on every machine."""
+        self._files.mkdirs(self._root)
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of its files and folders."""
         return [entry.getPath().getName() for entry in self._entries()]

@@ -55,16 +55,21 @@ def cut_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict
     return cut_lineage(observed), observation.get
 
 
-def store_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Like ``cut_and_measure``, but through Parquet files, for loops.
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, but through Parquet files, for loops and for tables that may be small enough to broadcast.
 
     A checkpoint inherits the size estimate of its plan, which every join of a loop multiplies. Files have a true size.
     """
     spark = rows.sparkSession
     path = work_dir(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``store``, along with SQL aggregates over the rows that are taken in the same pass."""
     observed, observation = measuring(rows, **aggregates)
-    observed.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    return store(observed), observation.get
 
 
 def measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
