@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.evaluation import once
+from fleetledger.llm.columns import slot_names
 from fleetledger.llm.passage_index import Normaliser, PassageIndex
 from fleetledger.llm.texts import map_texts
 from fleetledger.sources.scratch import store, store_and_measure
@@ -67,7 +68,7 @@ def find_benchmark_copies(
         found = F.concat("benchmark_copies", _search(docs[text_column], shared, tolerance))
         docs = docs.withColumn("benchmark_copies", once(F.array_sort(found)))
         if turn < passes - 1:
-            docs = store(docs)
+            docs = store(docs.toDF(*slot_names(docs))).toDF(*docs.columns)
             shared.destroy()
     copies = F.col("benchmark_copies")
     closest = F.filter(copies, lambda copy, at: (at == 0) | ~copy.item_id.eqNullSafe(F.get(copies, at - 1).item_id))
@@ -78,7 +79,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), *, text_column: str = "text"
 ) -> DataFrame:
     """The documents in which ``find_benchmark_copies`` finds nothing, with all their columns, whatever their names."""
-    slots = [f"c{place}" for place in range(len(docs.columns))]
+    slots = slot_names(docs)
     text_slot = slots[docs.columns.index(text_column)]
     searched = find_benchmark_copies(docs.toDF(*slots), benchmark, tolerance, text_column=text_slot)
     return searched.where("size(benchmark_copies) = 0").select(*slots).toDF(*docs.columns)

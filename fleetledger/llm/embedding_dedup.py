@@ -139,8 +139,10 @@ def _screen(tiled: DataFrame, tiles: int, threshold: float) -> DataFrame:
     def suspects(pair: pa.Table) -> pa.Table:
         sides = [_unpack_tile(**tile) for tile in pair.drop_columns(["low_tile", "high_tile"]).to_pylist()]
         flags = [np.zeros(len(nodes), bool) for nodes, _ in sides]
-        for one, other in possible_pairs(sides[0][1], sides[-1][1], threshold):
-            flags[0][one] = flags[-1][other] = True
+        # A tile is also alone here if its partner has no vector of this length.
+        if len(sides) == 2 or pair["low_tile"][0] == pair["high_tile"][0]:
+            for one, other in possible_pairs(sides[0][1], sides[-1][1], threshold):
+                flags[0][one] = flags[-1][other] = True
         flagged = np.concatenate([nodes[flag] for (nodes, _), flag in zip(sides, flags)])
         names = {name: pa.repeat(pair[name][0], len(flagged)) for name in ("low_tile", "high_tile")}
         return pa.table(names | {"node": flagged})

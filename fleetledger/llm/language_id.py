@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import bounds_of, scramble, spread
-from fleetledger.llm.texts import PART_BYTES, Words, code_points, in_parts, map_texts, readable, with_fields
+from fleetledger.llm.columns import with_fields
+from fleetledger.llm.texts import PART_BYTES, Words, code_points, in_parts, map_texts, readable
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -106,7 +107,7 @@ def identify_languages(
         received = LanguageModel(**shared.value)
         return (_verdicts(texts, received, penalty) for part in parts for texts in in_parts(part, part_bytes))
 
-    return with_fields(docs, map_texts(docs[text_column], _VERDICT, identify), _VERDICT)
+    return with_fields(docs, map_texts(docs[text_column], _VERDICT, identify), _VERDICT.names)
 
 
 class _Spellings:

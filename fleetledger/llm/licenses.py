@@ -15,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from fleetledger.llm.columns import with_fields
 from fleetledger.llm.license_rules import RULES, SENTENCES, TERMS, Rule, named_licenses, terms_of
-from fleetledger.llm.texts import map_texts, with_fields
+from fleetledger.llm.texts import map_texts
 
 # How many unknown sentences may stand between two sentences of one notice.
 MAX_GAP = 3
@@ -64,7 +65,7 @@ def scan_licenses(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
             cued = pc.match_substring_regex(texts, _CUES.pattern, ignore_case=True)
             yield pa.array([_summary(notices(text)) for text in pc.if_else(cued, texts, "").to_pylist()], _SCAN)
 
-    return with_fields(docs, map_texts(docs[text_column], _SCAN, scan), _SCAN)
+    return with_fields(docs, map_texts(docs[text_column], _SCAN, scan), _SCAN.names)
 
 
 def _summary(found: list[dict]) -> tuple[list[str], str, list[dict]]:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.llm.columns import slot_names
 from fleetledger.operators.keyed import lookup
 from fleetledger.operators.positions import number_rows
 from fleetledger.sources.scratch import store, store_and_measure
@@ -76,7 +77,7 @@ def plan_mix(
     """
     if share < 0 or max_epochs < 1:
         raise ValueError(f"need a share of at least 0 and at least one epoch, not {share} and {max_epochs}")
-    slots = [f"c{place}" for place in range(len(docs.columns))]
+    slots = slot_names(docs)
     kept = {
         slot: name
         for slot, name in zip(slots, docs.columns)

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.llm.columns import with_fields
 from fleetledger.llm.pii_parsers import KINDS
-from fleetledger.llm.texts import map_texts, with_fields
+from fleetledger.llm.texts import map_texts
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _FOUND = pa.struct({"personal_spans": pa.list_(_SPAN)})
@@ -68,7 +69,7 @@ def find_personal_data(docs: DataFrame, *, text_column: str = "text") -> DataFra
         for texts in parts:
             yield pa.array([(scanner.spans(text),) for text in texts.to_pylist()], _FOUND)
 
-    return with_fields(docs, map_texts(docs[text_column], _FOUND, scan), _FOUND)
+    return with_fields(docs, map_texts(docs[text_column], _FOUND, scan), _FOUND.names)
 
 
 def redact_personal_data(docs: DataFrame, *, text_column: str = "text") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.evaluation import once
+from fleetledger.llm.columns import slot_names
 from fleetledger.llm.text_features import FEATURES, text_features
 from fleetledger.operators.keyed import lookup
 from fleetledger.sources.scratch import store
@@ -89,7 +90,7 @@ class QualityClassifier:
         Texts that are null or have no words go, and texts of any length are measured whole. Every row is judged
         alone, so repeated rows stay or go together and an empty table stays empty.
         """
-        slots = [f"c{place}" for place in range(len(docs.columns))]
+        slots = slot_names(docs)
         measured = docs.select("*", once(text_features(docs[text_column]))).toDF(*slots, "features")
         return measured.where(self.score(F.col("features")) >= self.pass_mark).drop("features").toDF(*docs.columns)
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import bounds_of, scramble, spread
+from fleetledger.llm.columns import slot_names
 from fleetledger.llm.groups import label_groups, spanning_links
 from fleetledger.llm.vantage_tree import VantageTree, nearby_pairs
 from fleetledger.operators.keyed import lookup
@@ -108,7 +109,7 @@ def drop_near_duplicates(
     The row with the smallest id stays. Rows without an id come last, ties are settled by a digest of the whole row,
     and of repeated rows one stays.
     """
-    slots = [f"c{place}" for place in range(len(docs.columns))]
+    slots = slot_names(docs)
     id_slot, text_slot = (slots[docs.columns.index(name)] for name in (id_column, text_column))
     summary = F.struct(*(F.md5(slot).alias(slot) if slot == text_slot else slot for slot in slots))
     keyed = docs.toDF(*slots).withColumn("digest", F.unhex(F.md5(F.to_json(summary))))

@@ -9,11 +9,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fleetledger.functions.evaluation import fields_once
 from fleetledger.llm.arrays import slices_by_weight, unpack
 
 PART_BYTES = 2 << 20
@@ -30,9 +29,7 @@ def in_parts(texts: pa.Array, part_bytes: int = PART_BYTES) -> Iterator[pa.Array
         yield texts[part]
 
 
-def map_texts(
-    text: Column, result: pa.DataType, compute: Callable[[Iterator[pa.Array]], Iterable[pa.Array]]
-) -> Column:
+def map_texts(text: Column, result: pa.DataType, compute: Callable[[Iterator[pa.Array]], Iterable[pa.Array]]) -> Column:
     """One ``result`` per text. ``compute`` is called once per task, with the ``readable`` texts ``in_parts``."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -41,11 +38,6 @@ def map_texts(
     return F.arrow_udf(run, from_arrow_type(result))(readable(text))
 
 
-def with_fields(rows: DataFrame, struct: Column, fields: pa.StructType) -> DataFrame:
-    """The rows with each field of the struct as a further column. Columns that have such a name are replaced."""
-    return rows.drop(*fields.names).select("*", fields_once(struct))
-
-
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts in one array, and how many each text has."""
     joined = str(unpack(texts)[0].data, "utf-8")

@@ -13,10 +13,12 @@ import hashlib
 import io
 import itertools
 import json
+import string
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -132,7 +134,8 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(f"s3{uri[3:]}" if uri.startswith("s3a:") else uri)
+    """Hadoop's URIs have their own name for S3, and leave characters beyond ASCII unescaped."""
+    return FileSystem.from_uri(quote(f"s3{uri[3:]}" if uri.startswith("s3a:") else uri, safe=string.punctuation))
 
 
 def _open_inflated(uri: str) -> BinaryIO:
