@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from fleetledger.functions.json_text import is_object_node, let, member_node
 HEALTHY_WORD = "Healthy"
 DEGRADED_WORDS = ("Suspended", "Progressing", "Missing", "Degraded")
 
-_END_MARKER = "end of the answer"
-_ENVELOPE = f"items ARRAY<STRUCT<status: STRUCT<health: STRUCT<status: STRING>>, `{_END_MARKER}`: INT>>, corrupt STRING"
+# The key that wraps a body and marks its end. A body cannot guess it, so it can neither end nor reopen the wrapper.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_ENVELOPE = f"{_SEAL} ARRAY<STRUCT<status: STRUCT<health: STRUCT<status: STRING>>, {_SEAL}: INT>>, corrupt STRING"
 
 
 def _reading(problem: str, reported: str = "NULL") -> str:
@@ -39,10 +39,9 @@ def _read_answer(code: str, body: str) -> str:
     One typed parse settles a sound document: the marker shows that nothing trails it, and only a string can start
     with a capital. The few others are taken apart level by level.
     """
-    envelope = f"""concat('{{"items":[', {body}, ',{{"{_END_MARKER}":', octet_length({body}), '}}]}}')"""
-    word = "get(_parsed.items, 0).status.health.status"
-    sound = f"""_parsed.corrupt IS NULL AND size(_parsed.items) = 2
-                AND get(_parsed.items, 1).`{_END_MARKER}` = octet_length({body})
+    envelope = f"""concat('{{"{_SEAL}":[', {body}, ',{{"{_SEAL}":1}}]}}')"""
+    word = f"get(_parsed.{_SEAL}, 0).status.health.status"
+    sound = f"""_parsed.corrupt IS NULL AND size(_parsed.{_SEAL}) = 2 AND get(_parsed.{_SEAL}, 1).{_SEAL} = 1
                 AND left({word}, 1) BETWEEN 'A' AND 'Z'"""
     document = let(
         "_parsed",
@@ -93,17 +92,3 @@ def stored_health(text: str, key: str) -> Column:
     """The last value that a status text holds under ``key``; null if there is none or the text is no status."""
     entries = f"map_entries(from_json({text}, 'MAP<STRING, STRING>'))"
     return F.expr(f"IF({_is_status(text)}, try_element_at(filter({entries}, _e -> _e.key = {key}), -1).value, NULL)")
-
-
-def status_text(environments: Sequence[str], healths: str) -> Column:
-    """The status as it is stored: compact lower-case JSON with one key for each of ``environments``, in order.
-
-    ``healths`` is a map from environment to health. An environment that it lacks is ``unknown``, as are all of
-    them if the map is null.
-    """
-    known, unknown = F.expr(healths), F.lit("unknown")
-    entries = [
-        F.concat(F.lit(f'{json.dumps(name).lower()}:"'), F.coalesce(known[name], unknown), F.lit('"'))
-        for name in environments
-    ]
-    return F.concat(F.lit("{"), F.concat_ws(",", *entries), F.lit("}"))

@@ -13,6 +13,9 @@ SPACE = r"[ \t\n\r]*+"
 STRING = r'"\w*+(?:"|(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
 NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
+# Spark's JSON parser refuses documents that are nested a thousand deep.
+_PARSED_DEPTH = 500
+
 
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is evaluated once however often it is used."""
@@ -30,14 +33,42 @@ def is_empty_object(text: str) -> str:
     return rf"({text} RLIKE r'\A{SPACE}\{{{SPACE}\}}{SPACE}\z')"
 
 
+def _shallow(text: str) -> str:
+    """A text that Spark can parse and that is valid JSON if this one is, with 0 for all below ``_PARSED_DEPTH``.
+
+    The text is cut at its brackets, and a piece's depth follows from how many of the brackets so far have opened.
+    Sorted by depth, the pieces spell out every container with 0 for the containers in it, which a pattern can check.
+    """
+    pieces = rf"""regexp_extract_all({text}, r'(?s)[\[\]{{}}](?:[^\[\]{{}}"]++|"(?:[^"\\]++|\\.)*+"?)*+', 0)"""
+    placed = f"transform({pieces}, (_text, _at) -> struct(left(_text, 1) IN ('[', '{{') opens, _at place, _text text))"
+    depth = "IF(_p.opens, 2 * (_n - _closers) + 1 - _p.place, _p.place - 2 * _n - 1)"
+    measured = f"transform(_sorted, (_p, _n) -> struct(_p.place place, {depth} depth, _p.opens opens, _p.text text))"
+    measured = let("_closers", "array_position(_sorted.opens, true) - 1", measured)
+    measured = let("_sorted", f"sort_array({placed})", measured)
+
+    inner, outer = "IF(_p.opens, _p.text, left(_p.text, 1))", "IF(_p.opens, '', concat(' 0 ', substr(_p.text, 2)))"
+    parts = f"""array(struct(_p.depth + IF(_p.opens, 0, 1) depth, _p.place place, {inner} text),
+                      struct(_p.depth depth, _p.place place, {outer} text))"""
+    by_depth = f"array_join(sort_array(flatten(transform(_pieces, _p -> {parts}))).text, '')"
+    value = f"{SPACE}(?:{STRING}|{NUMBER}|true|false|null){SPACE}"
+    member = f"{SPACE}{STRING}{SPACE}:{value}"
+    flat = rf"\[(?:{value}(?:,{value})*+|{SPACE})\]|\{{(?:{member}(?:,{member})*+|{SPACE})\}}"
+    kept = f"""CASE WHEN _p.depth + IF(_p.opens, 0, 1) <= {_PARSED_DEPTH} THEN _p.text
+                    WHEN _p.depth = {_PARSED_DEPTH} THEN {outer} END"""
+    pruned = f"array_join(transform(sort_array(_pieces), _p -> {kept}), '')"
+    checked = let("_pieces", measured, rf"IF({by_depth} RLIKE r'\A 0 {SPACE}(?:{flat})*+\z', {pruned}, NULL)")
+    may_be_deep = rf"{text} RLIKE r'\A{SPACE}(?:[\[{{][^\[{{]*+){{{_PARSED_DEPTH}}}+'"
+    return f"IF({may_be_deep}, {checked}, {text})"
+
+
 def root_node(text: str) -> str:
-    """The document as a node, or null unless the text is exactly one JSON value.
+    """The document as a node, or null unless the text is exactly one JSON value, of any depth.
 
     A node is text whose first character tells its kind: ``{`` for an object, and ``s`` followed by the decoded value
     for a string. As every string in the document gets that ``s``, none can pose as the end marker that is appended
     here to detect trailing text.
     """
-    tagged = rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1')"""
+    tagged = rf"""regexp_replace({_shallow(text)}, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1')"""
     items = f"""from_json(concat('[', {tagged}, ',"end"]'), 'ARRAY<STRING>', {STRICT})"""
     return let("_items", items, "IF(size(_items) = 2 AND get(_items, 1) = 'end', nvl(_items[0], 'null'), NULL)")
 

@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fleetledger.operators.positions import check_workers
+from fleetledger.operators.positions import Numbered
 
 DEFAULT_WORKERS = 3
 
+# Takes a ``pyarrow.RecordBatchReader`` and the shared arguments; returns a table, or yields record batches.
+ChunkFunction = Callable[..., pa.Table | Iterable[pa.RecordBatch]]
+
 
 def map_chunks(
-    rows: DataFrame,
-    function: Callable[..., pa.Table],
-    schema: str | StructType,
-    workers: int = DEFAULT_WORKERS,
-    **shared: Any,
+    numbered: Numbered, function: ChunkFunction, schema: str | StructType, workers: int = DEFAULT_WORKERS, **shared: Any
 ) -> DataFrame:
-    """Deal the rows into ``workers`` even chunks, apply ``function(table, **shared)`` and unite what it returns.
+    """Call the function once on each of the ``workers`` contiguous chunks, in order, and unite what it returns."""
+    chunks = numbered.chunks(workers).repartitionById(workers, "chunk_id").sortWithinPartitions("row_pos")
+    return map_partitions(chunks, function, schema, **shared)
+
+
+def map_partitions(rows: DataFrame, function: ChunkFunction, schema: str | StructType, **shared: Any) -> DataFrame:
+    """Call ``function(reader, **shared)`` once for each partition that has rows, however many.
 
-    At most ``workers`` calls run at a time, which is what protects a remote system. A chunk reaches the function as a
-    series of Arrow tables of bounded size, so it need not fit in memory. Spark may repeat a call after a failure.
+    The function can go through the reader batch by batch, in bounded memory, or take it as one table with
+    ``read_all()``. No more calls run at a time than there are partitions, which is what protects a remote system.
+    Spark may repeat a call after a failure.
     """
-    check_workers(workers)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from function(pa.Table.from_batches([batch]), **shared).to_batches()
+        if (first := next(batches, None)) is not None:
+            result = function(pa.RecordBatchReader.from_batches(first.schema, chain([first], batches)), **shared)
+            yield from result.to_batches() if isinstance(result, pa.Table) else result
 
-    return rows.repartition(workers).mapInArrow(apply, schema)
+    return rows.mapInArrow(apply, schema)

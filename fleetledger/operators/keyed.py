@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fleetledger.sources.scratch import cut_and_measure
+from fleetledger.sources.scratch import cut_and_measure, store
 
 # Keys are broadcast as 8-byte hashes, so this bounds the size whatever they hold.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A Bloom filter has at most 2 ** 21 words, which bounds its broadcast. It errs by about 3% at 16 million keys.
+_FILTER_WORD_BITS = 21
+
 _KEY_HASH = "_key_hash"
 
 
@@ -67,3 +70,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         return lookup(rows, table, keys, "left").unionByName(unmatched, allowMissingColumns=True)
     joined = _with_key_hash(rows, keys, seed=1).join(_with_key_hash(table, keys, seed=1), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``wanted``, and those whose key certainly is not, without shuffling ``rows``.
+
+    The wanted keys are broadcast as a Bloom filter of bounded size. The more they are, the more rows it lets through.
+    """
+    hashed = f"xxhash64(3, {', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, {64 - _FILTER_WORD_BITS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, CAST(shiftright({hashed}, {6 * n}) & 63 AS INT))" for n in range(4)))
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is among ``wanted``. What is shuffled follows the size of ``wanted``, not of ``rows``."""
+    return lookup(sift(rows, wanted, keys)[0], wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``distinct`` for rows that are equal whenever their keys are. Only keys are shuffled, and rows that may repeat."""
+    repeated = store(rows.groupBy(*keys).count().where("count > 1").drop("count"))
+    suspects, unique = sift(rows, repeated, keys)
+    return unique.unionByName(suspects.distinct())

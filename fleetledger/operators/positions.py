@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.sources.scratch import cut_lineage
+from fleetledger.sources.scratch import cut_and_measure, cut_lineage
 
 # monotonically_increasing_id() holds a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
+# A page that ends within this many rows is found by a top-k, in which every task keeps only that many.
+TOP_ROWS = 20_000
+_SAMPLED_KEYS = 100_000
 
 
 def check_workers(workers: int) -> None:
@@ -35,12 +39,6 @@ class Numbered:
         chunk = f"least(row_pos DIV {size}, {last})" if size else str(last)
         return self.rows.withColumn("chunk_id", F.expr(f"CAST({chunk} AS INT)"))
 
-    def slice(self, start: int, length: int) -> DataFrame:
-        """The ``length`` rows from position ``start`` on, or as many as there are."""
-        if start < 0 or length < 0:
-            raise ValueError(f"start and length cannot be negative, got {start} and {length}")
-        return self.rows.where(f"row_pos >= {start} AND row_pos < {start + length}")
-
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
     """Number the rows ascending by ``order``.
@@ -57,3 +55,36 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
     starts = ", ".join(f"{offset}L" for offset in offsets)
     return Numbered(ranges.selectExpr(*rows.columns, f"get(array({starts}), _range) + _place AS row_pos"), offsets[-1])
+
+
+def page(rows: DataFrame, order: Sequence[str], start: int, length: int) -> DataFrame:
+    """The ``length`` rows from position ``start`` on, with their ``row_pos``, without sorting all rows.
+
+    A page far from the start is enclosed between two sampled keys, and only the rows between those are sorted. An exact
+    count tells how many come before; should the sample have missed the page, the range is widened.
+    """
+    if start < 0 or length < 0:
+        raise ValueError(f"start and length cannot be negative, got {start} and {length}")
+    stop = start + length
+    if stop <= TOP_ROWS:
+        place = F.row_number().over(Window.orderBy(*order)).cast("BIGINT") - 1
+        return rows.orderBy(*order).limit(stop).withColumn("row_pos", place).where(f"row_pos >= {start}")
+
+    key, total = F.struct(*order), max(1, rows.count())
+    sample = rows.select(key.alias("key")).sample(min(1.0, _SAMPLED_KEYS / total), seed=0)
+    sample, measured = cut_and_measure(sample, size="count(1)")
+
+    def sampled_key(position: int, shift: float) -> Column:
+        rank = int(position / total * measured["size"] + shift)
+        return sample.orderBy("key").offset(rank).limit(1).scalar() if 0 <= rank < measured["size"] else key
+
+    margin = 1 + 2 * math.sqrt(measured["size"])
+    while True:
+        before, after = key < sampled_key(start, -margin), key > sampled_key(stop, margin)
+        sides = rows.select(before.alias("before"), after.alias("after"))
+        skipped, beyond = sides.agg(F.count_if("before"), F.count_if("after")).first()
+        if skipped <= start and (not beyond or total - beyond >= stop):
+            numbered = number_rows(rows.where(~before & ~after), order).rows
+            shifted = numbered.withColumn("row_pos", F.col("row_pos") + skipped)
+            return shifted.where(f"row_pos >= {start} AND row_pos < {stop}")
+        margin *= 2

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.sources.scratch import cut_and_measure, cut_lineage
+from fleetledger.sources.scratch import cut_and_measure, cut_lineage, store
 
 SLICE = "_slice"
 
@@ -81,6 +81,10 @@ class Slicing:
         rows = cut_lineage(rows)
         return rows, Slicing.measure(rows, self.keys, order)
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """For derived rows that go into another operator: saved first if it will read them more than once."""
+        return store(rows) if self.crowded else rows
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together if that is safe, so that every later step by key shares this one shuffle."""
         return rows if self.crowded else rows.repartition(*self.keys)

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetledger.operators.keyed import lookup
-from fleetledger.sources.tables import read_table
+from fleetledger.sources.files import signature
+from fleetledger.sources.tables import read_table, table_folders
 
 CATALOG_COLUMNS = ["application", "application_id", "service_id", "service_name", "service_type", "service_type_id"]
 IN_CATALOG = "service_name IS NOT NULL AND application IS NOT NULL AND service_type IS NOT NULL"
-# Every status text names every environment, so a longer list is a mistake in the table rather than a matter of scale.
-MAX_ENVIRONMENTS = 10_000
 
 _CATALOG_TABLES = ("services", "applications", "service_types")
 
@@ -64,20 +62,11 @@ def service_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_of(read_labelled(spark, data_dir))
 
 
+def catalog_signature(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes whenever the files of the catalog's tables do."""
+    return signature(spark, [path for name in _CATALOG_TABLES for path in table_folders(spark, data_dir, name)])
+
+
 def service_owners(services: DataFrame) -> DataFrame:
     """``service_id`` and ``application_id`` of the services that name an application."""
     return services.where("application IS NOT NULL").selectExpr("id AS service_id", "application AS application_id")
-
-
-def environment_names(environments: DataFrame) -> list[str]:
-    """The distinct names, each at its first place in the list; by name where the table gives no places."""
-    places = environments.where("environment IS NOT NULL").groupBy("environment").agg(F.expr("min(env_pos) AS place"))
-    names = [row.environment for row in places.orderBy("place", "environment").limit(MAX_ENVIRONMENTS + 1).collect()]
-    if len(names) > MAX_ENVIRONMENTS:
-        raise ValueError(f"the environments table names more than {MAX_ENVIRONMENTS} environments")
-    return names
-
-
-def in_each_environment(rows: DataFrame, environments: Sequence[str]) -> DataFrame:
-    """Each row once per ``environment``, without a join or a shuffle."""
-    return rows.withColumn("environment", F.explode(F.lit(list(environments)).cast("ARRAY<STRING>")))

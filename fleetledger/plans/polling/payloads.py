@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fleetledger.functions.evaluation import once
 from fleetledger.functions.health import read_health
 from fleetledger.functions.languages import language_problem
-from fleetledger.operators.json_shapes import paths_and_kinds, skeleton
+from fleetledger.operators.json_shapes import skeleton, with_paths
+from fleetledger.operators.keyed import without_copies
 from fleetledger.plans.polling.logs import both_logs
 from fleetledger.sources.files import Folder, unique_name
 from fleetledger.sources.published import PublishedTable
@@ -23,7 +24,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = work_dir(spark, out_dir)
     reason = F.when(F.col("source") == "languages", language_problem()).otherwise(read_health()["problem"])
-    checked = both_logs(spark, data_dir).distinct().withColumn("reason", once(reason))
+    checked = without_copies(both_logs(spark, data_dir), ["source", "response_id"]).withColumn("reason", once(reason))
     files = Folder(spark, f"{out_dir}/checked_responses/{unique_name()}")
     verdicts = checked.withColumn("verdict", F.expr("IF(reason IS NULL, 'passed', 'quarantined')"))
     verdicts.write.parquet(files.path, partitionBy="verdict")
@@ -41,13 +42,12 @@ def health_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and kind of value in the deployment documents, and in which runs it was seen, to notice drift."""
     successes = read_table(spark, data_dir, "health_responses").where("status_code = 200")
     shapes = (
-        successes.select("response_id", "run_at", skeleton("body").alias("shape"))
-        .distinct()
-        .groupBy("shape")
+        without_copies(successes.select("response_id", "run_at", "body"), ["response_id"])
+        .groupBy(skeleton("body").alias("shape"))
         .agg(F.expr("count(1) AS responses"), F.expr("min(run_at) AS first_run"), F.expr("max(run_at) AS last_run"))
     )
     return (
-        shapes.select("*", F.inline(paths_and_kinds("shape")))
+        with_paths(shapes, "shape")
         .groupBy("path", "kind")
         .agg(
             F.expr("sum(responses) AS responses"),

@@ -4,22 +4,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from fleetledger.session import side_by_side
-from fleetledger.sources.snapshots import Snapshot, stage_snapshot, stamp_of
+from fleetledger.sources.snapshots import Snapshot, current_time, stage_snapshot, stamp_of
 
 _log = logging.getLogger(__name__)
 
 
-def current_time() -> datetime:
-    """Now, in UTC, to the second."""
-    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-
-
 class BadAnswers(RuntimeError):
     """A strict run met answers that it had to quarantine, and stopped before changing any table."""
 

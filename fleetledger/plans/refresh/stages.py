@@ -5,20 +5,21 @@ They are built from the same functions as the jobs, with answers taken from the
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.health import status_text
 from fleetledger.functions.languages import is_usable, language_problem, ranked_shares
 from fleetledger.functions.times import iso_text, stamp_text
 from fleetledger.operators.chunks import DEFAULT_WORKERS
 from fleetledger.operators.keyed import latest
+from fleetledger.operators.positions import page
 from fleetledger.plans.catalog import exports
+from fleetledger.plans.catalog.environments import Environments
 from fleetledger.plans.catalog.services import (
     CATALOG_COLUMNS,
     IN_CATALOG,
-    environment_names,
-    in_each_environment,
     join_applications,
     read_labelled,
     service_catalog,
@@ -86,13 +87,15 @@ def contiguous_chunk_split(spark: SparkSession, data_dir: str, workers: int = DE
 
 def row_slice(spark: SparkSession, data_dir: str, start: int = 0, length: int = 100) -> DataFrame:
     """One page of the catalog in name order."""
-    return exports.by_name(service_catalog(spark, data_dir)).slice(start, length)
+    return page(service_catalog(spark, data_dir), exports.NAME_ORDER, start, length)
 
 
-def parquet_snapshot_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def parquet_snapshot_sink(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_at: datetime | None = None
+) -> DataFrame:
     """The language records as they come back from a run-stamped snapshot."""
     records = language_records(spark, data_dir)
-    return stage_snapshot(records, work_dir(spark, out_dir), "language_records", exports.DEFAULT_EXPORT_TIME).read()
+    return stage_snapshot(records, work_dir(spark, out_dir), "language_records", run_at).read()
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,17 +111,21 @@ def extracted_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_chunk_results(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, workers: int = DEFAULT_WORKERS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    workers: int = DEFAULT_WORKERS,
+    run_at: datetime | None = None,
 ) -> DataFrame:
     """The whole catalog, put together again from the chunk folders that it was written to."""
     catalog = service_catalog(spark, data_dir)
-    return exports.stage_chunks(catalog, work_dir(spark, out_dir), exports.DEFAULT_EXPORT_TIME, workers).read()
+    return exports.stage_chunks(catalog, work_dir(spark, out_dir), run_at, workers).read()
 
 
 def service_environment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog service in each distinct environment."""
-    environments = environment_names(read_table(spark, data_dir, "environments"))
-    return in_each_environment(service_catalog(spark, data_dir), environments).select("service_id", *DEPLOYMENT)
+    environments = Environments.read(spark, data_dir)
+    return environments.each(service_catalog(spark, data_dir)).select("service_id", *DEPLOYMENT)
 
 
 def language_request_urls(spark: SparkSession, data_dir: str, template: str | None = None) -> DataFrame:
@@ -209,8 +216,8 @@ def health_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return health_cells(spark, data_dir).select("service_id", "environment", "response_id", "health")
 
 
-def _current_answers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    environments = environment_names(read_table(spark, data_dir, "environments"))
+def _current_answers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Environments]:
+    environments = Environments.read(spark, data_dir)
     log = polled(read_table(spark, data_dir, "health_responses"), environments, status.DEFAULT_CLUSTER)
     return latest_health(log, DEPLOYMENT), environments
 
@@ -218,8 +225,7 @@ def _current_answers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, lis
 def status_map_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status text of every polled type and name, and when its last answer came."""
     answers, environments = _current_answers(spark, data_dir)
-    folded = status.fold_environments(answers, TARGET)
-    return folded.select(*TARGET, status_text(environments, "healths").alias("status"), "fetched_at")
+    return environments.with_status(status.fold_environments(answers, TARGET)).select(*TARGET, "status", "fetched_at")
 
 
 def observation_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

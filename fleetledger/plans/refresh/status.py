@@ -9,18 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.evaluation import fields_once
-from fleetledger.functions.health import read_health, status_text
+from fleetledger.functions.health import read_health
 from fleetledger.functions.identifiers import record_id
 from fleetledger.functions.times import iso_text, time_literal
 from fleetledger.operators.keyed import lookup
-from fleetledger.plans.catalog.services import catalog_from, environment_names, in_each_environment
+from fleetledger.plans.catalog.environments import Environments
+from fleetledger.plans.catalog.services import catalog_from
 from fleetledger.plans.refresh.answers import REQUEST_COUNTS, Answers, LoggedAnswers
-from fleetledger.plans.refresh.runs import Report, Run, current_time
+from fleetledger.plans.refresh.runs import Report, Run
 from fleetledger.plans.refresh.stores import FileStore, Store
 from fleetledger.plans.refresh.updates import with_history_counts
 from fleetledger.schemas import HEALTH_REQUEST, TARGET
 from fleetledger.session import side_by_side
 from fleetledger.sources.scratch import cut_and_measure, work_dir
+from fleetledger.sources.snapshots import current_time
 
 JOB = "status"
 DEFAULT_CLUSTER = "drc"
@@ -36,9 +38,9 @@ RECORD_COLUMNS = [
 ]
 
 
-def health_requests(catalog: DataFrame, environments: Sequence[str], cluster: str = DEFAULT_CLUSTER) -> DataFrame:
+def health_requests(catalog: DataFrame, environments: Environments, cluster: str = DEFAULT_CLUSTER) -> DataFrame:
     """The distinct requests of a run. Services with one type and name are asked about once, however many they are."""
-    return in_each_environment(catalog.select(*TARGET).distinct(), environments).withColumn("cluster", F.lit(cluster))
+    return environments.each(catalog.select(*TARGET).distinct()).withColumn("cluster", F.lit(cluster))
 
 
 def with_health(answers: DataFrame) -> DataFrame:
@@ -55,17 +57,21 @@ def fold_environments(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def build_records(
-    catalog: DataFrame, answers: DataFrame, keys: Sequence[str], environments: Sequence[str], unanswered_at: Column
+    catalog: DataFrame, answers: DataFrame, keys: Sequence[str], environments: Environments, unanswered_at: Column
 ) -> DataFrame:
     """``run_at`` and the status record of each row of a catalog that has ``run_at``, from the answers with its keys."""
     folded = lookup(catalog, fold_environments(answers, keys), keys, "left")
     dated = folded.withColumn("observed_at", F.coalesce("fetched_at", unanswered_at))
-    derived = {
-        "id": record_id("run_at", "service_id"),
-        "status": status_text(environments, "healths"),
-        "date_created": iso_text("observed_at"),
-    }
-    return dated.withColumns(derived).select("run_at", *RECORD_COLUMNS)
+    derived = {"id": record_id("run_at", "service_id"), "date_created": iso_text("observed_at")}
+    return environments.with_status(dated).withColumns(derived).select("run_at", *RECORD_COLUMNS)
+
+
+def staged_environments(store: Store, run: Run) -> Environments:
+    """The environments of this run. There must be at least one."""
+    snapshot = run.stage("environments", Environments.of(store.read("environments")).places)
+    if not snapshot.row_count:
+        raise ValueError("the environments table names no environment, so there is no status to work out")
+    return Environments(snapshot.read())
 
 
 def refresh_statuses(store: Store, answers: Answers, run: Run, cluster: str = DEFAULT_CLUSTER) -> Report:
@@ -78,10 +84,8 @@ def refresh_statuses(store: Store, answers: Answers, run: Run, cluster: str = DE
         snapshot, environments = side_by_side(
             store.spark,
             lambda: run.stage("catalog", catalog_from(store.read)),
-            lambda: environment_names(run.stage("environments", store.read("environments")).read()),
+            lambda: staged_environments(store, run),
         )
-        if not environments:
-            raise ValueError("the environments table names no environment, so there is no status to work out")
         catalog = snapshot.read()
         answered = with_health(answers.answer(health_requests(catalog, environments, cluster), run))
         answered = answered.withColumn("body", F.expr("IF(problem IS NULL, NULL, body)"))

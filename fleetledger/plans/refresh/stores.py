@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger import schemas
-from fleetledger.plans.refresh.updates import apply_records, history_rows, unseen_history_rows, version_type
+from fleetledger.plans.refresh.updates import (
+    SERVICE_KEY,
+    VERSION_FIELDS,
+    apply_records,
+    history_rows,
+    unseen_history_rows,
+    version_type,
+)
+from fleetledger.sources.files import signature
 from fleetledger.sources.jdbc import Database
 from fleetledger.sources.locks import exclusive
 from fleetledger.sources.published import Progress, PublishedTable
 from fleetledger.sources.scratch import measuring
-from fleetledger.sources.tables import read_table, table_path
+from fleetledger.sources.tables import note_source, read_table, table_folders
 
 _SERVICES = (
     f"{schemas.SERVICES}, languages_version {version_type('languages')}, status_version {version_type('status')}"
@@ -47,45 +55,63 @@ class Store(Protocol):
 class FileStore:
     """Reads the tables in ``data_dir``, and publishes the changed services and history under ``out_dir``.
 
-    Both start as the tables in ``data_dir``, which are not copied. Services gain a version column for each value
-    that a job writes, and history rows the stamp of the run that added them.
+    Which services there are, and their names and ids, is always up to ``data_dir``. Their languages and status are
+    kept here from the first commit that includes them, each with a version. The history starts as that of
+    ``data_dir``, which is not copied, and its new rows carry the stamp of their run. Reports can read ``out_dir``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
+        note_source(spark, out_dir, data_dir)
         self.spark = spark
         self.data_dir = data_dir
         self.out_dir = out_dir
-        self.services = PublishedTable(spark, f"{out_dir}/services", _SERVICES, adopt=table_path(data_dir, "services"))
+        self.services = PublishedTable(spark, f"{out_dir}/services", _SERVICES, key=["id"])
         self.history = PublishedTable(
-            spark, f"{out_dir}/status_history", _HISTORY, adopt=table_path(data_dir, "status_history")
+            spark, f"{out_dir}/status_history", _HISTORY, adopt=table_folders(spark, data_dir, "status_history")
         )
 
     def read(self, name: str) -> DataFrame:
-        published = {"services": self.services, "status_history": self.history}
-        return published[name].read() if name in published else read_table(self.spark, self.data_dir, name)
+        if name == "services":
+            return self._current_services(self._source_signature())
+        return self.history.read() if name == "status_history" else read_table(self.spark, self.data_dir, name)
 
     def only_run_of(self, job: str) -> AbstractContextManager[None]:
         return exclusive(self.spark, f"{self.out_dir}/_locks/{job}")
 
-    def update_services(self, records: DataFrame, column: str, progress: Progress | None = None) -> int:
-        with self._turn_to_write(self.services):
+    def update_services(
+        self, records: DataFrame, column: str, progress: Progress | None = None, partial: bool = False
+    ) -> int:
+        """``partial`` records concern few services, so only those are written, unless the source has changed."""
+        with turn_to_write(self.services):
             if progress and self.services.has_reached(progress):
                 return 0
-            updated, measured = measuring(
-                apply_records(self.services.read(), records, column), services="count_if(changed)"
-            )
-            self.services.replace(updated, progress)
+            source = self._source_signature()
+            if partial and self.services.notes().get("source") == source:
+                nearby = self.services.read_near(records.select(*schemas.UPDATE_KEY).toDF(*SERVICE_KEY))
+                rows, commit = apply_records(nearby, records, column).where("applied"), self.services.append
+            else:
+                rows, commit = apply_records(self._current_services(source), records, column), self.services.replace
+            rows, measured = measuring(rows, services="count_if(changed)")
+            commit(rows, progress, source=source)
         return measured.get["services"]
 
     def append_run(self, records: DataFrame, run_stamp: str) -> int:
-        """The table's version file knows which runs it holds, so the history itself is not read."""
-        with self._turn_to_write(self.history):
-            return self._append(history_rows(records), Progress(f"refresh-{run_stamp}"))
-
-    def append_unseen(self, records: DataFrame, progress: Progress | None = None) -> int:
-        """Add the readable records whose ids the history lacks, whatever run they are from; return their number."""
-        with self._turn_to_write(self.history):
-            return self._append(unseen_history_rows(records, self.history.read()), progress)
+        """The table knows its newest run, so the history is only read for a restart or a run out of order."""
+        progress = Progress("refresh", int(run_stamp))
+        with turn_to_write(self.history):
+            if not self.history.has_reached(progress):
+                return self._append(history_rows(records), progress)
+        return self.append_unseen(records, only_run=run_stamp)
+
+    def append_unseen(self, records: DataFrame, progress: Progress | None = None, only_run: str | None = None) -> int:
+        """Add the readable records whose ids the history lacks, and return their number.
+
+        If the ids can only be among the rows of one run, ``only_run`` lets Parquet's statistics skip all others.
+        """
+        with turn_to_write(self.history):
+            history = self.history.read()
+            known = history.where(F.col("run_stamp") == only_run) if only_run else history
+            return self._append(unseen_history_rows(records, known), progress)
 
     def _append(self, rows: DataFrame, progress: Progress | None) -> int:
         if progress and self.history.has_reached(progress):
@@ -94,9 +120,27 @@ class FileStore:
         self.history.append(counted, progress)
         return measured.get["added"]
 
-    def _turn_to_write(self, table: PublishedTable) -> AbstractContextManager[None]:
-        """Jobs take turns between reading a table and committing to it, so that neither undoes the other."""
-        return exclusive(self.spark, f"{table.root}/_writer", wait_seconds=_TABLE_WAIT_SECONDS)
+    def _source_signature(self) -> str:
+        return signature(self.spark, table_folders(self.spark, self.data_dir, "services"))
+
+    def _current_services(self, source: str) -> DataFrame:
+        """The source's services, with the texts that are stored for their ids."""
+        copied_from = self.services.notes().get("source")
+        if copied_from == source:
+            return self.services.read()
+        listed = read_table(self.spark, self.data_dir, "services").withColumns(
+            {f"{column}_version": F.lit(None).cast(version_type(column)) for column in VERSION_FIELDS}
+        )
+        if copied_from is None:
+            return listed
+        kept = [name for column in VERSION_FIELDS for name in (column, f"{column}_version")]
+        joined = listed.join(self.services.read().select("id", F.struct(*kept).alias("_stored")), "id", "left")
+        return joined.withColumns({n: F.expr(f"IF(_stored IS NULL, {n}, _stored.{n})") for n in kept}).drop("_stored")
+
+
+def turn_to_write(table: PublishedTable) -> AbstractContextManager[None]:
+    """Jobs take turns between reading a table and committing to it, so that neither undoes the other."""
+    return exclusive(table.spark, f"{table.root}/_writer", wait_seconds=_TABLE_WAIT_SECONDS)
 
 
 @dataclass(frozen=True)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from fleetledger import schemas
 from fleetledger.functions.times import parse_iso
-from fleetledger.operators.keyed import lookup
+from fleetledger.operators.keyed import lookup, matching
 
 # The record columns that decide, in this order, which of several values for one service is the newest.
 VERSION_FIELDS = {
     "languages": {"run_stamp": "STRING", "chunk_id": "INT", "fetched_at": "TIMESTAMP_NTZ", "response_id": "BIGINT"},
     "status": {"run_stamp": "STRING", "service_id": "BIGINT", "id": "STRING"},
 }
+# The update key, as the services table calls its columns.
+SERVICE_KEY = ["application", "service_name", "service_type"]
 
 
 def version_type(column: str) -> str:
@@ -34,15 +36,15 @@ def winning_records(records: DataFrame, column: str) -> DataFrame:
 def apply_records(services: DataFrame, records: DataFrame, column: str) -> DataFrame:
     """The services with ``column`` set from the newest record of each update key. Nothing is inserted.
 
-    ``<column>_version`` names that record, and ``changed`` tells whether the text is now different. If the services
-    already carry a version, an older record is ignored, so the outcome does not depend on the order of loads.
+    ``<column>_version`` names that record, ``applied`` tells whether there was one, and ``changed`` whether the text
+    is now different. If the services already carry a version, an older record is ignored, so the outcome does not
+    depend on the order of loads.
     """
     version = f"{column}_version"
-    key = ["application", "service_name", "service_type"]
     winners = (
         winning_records(records, column)
         .selectExpr(*schemas.UPDATE_KEY, f"struct({version}, {column})")
-        .toDF(*key, "_newest")
+        .toDF(*SERVICE_KEY, "_newest")
     )
 
     columns = services.columns
@@ -50,10 +52,11 @@ def apply_records(services: DataFrame, records: DataFrame, column: str) -> DataF
     if version in columns:
         applies, stored_version = f"_newest >= struct({version}, {column})", version
     value = f"IF({applies}, _newest.{column}, {column})"
-    return lookup(services, winners, key, "left").selectExpr(
+    return lookup(services, winners, SERVICE_KEY, "left").selectExpr(
         *(f"{value} AS {name}" if name == column else name for name in columns if name != version),
         f"IF({applies}, _newest.{version}, {stored_version}) AS {version}",
         f"NOT {value} <=> {column} AS changed",
+        f"({applies}) IS TRUE AS applied",
     )
 
 
@@ -73,12 +76,8 @@ def history_rows(records: DataFrame) -> DataFrame:
 
 
 def known_ids(records: DataFrame, history: DataFrame) -> DataFrame:
-    """The ids of the records that the history already holds.
-
-    While the records' ids fit a broadcast, the history's id column is only scanned. An anti-join straight against
-    the history would shuffle all of it on every load.
-    """
-    return history.select("id").join(records.select("id").distinct(), "id", "left_semi")
+    """The ids of the records that the history already holds. Its own ids are only scanned, never all shuffled."""
+    return matching(history.select("id"), records, ["id"])
 
 
 def unseen_history_rows(records: DataFrame, history: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from fleetledger.plans.history import availability, correlation, incidents, tran
 from fleetledger.plans.languages import inventory, trends
 from fleetledger.plans.models import outliers, risk, service_types, stack_clusters
 from fleetledger.plans.polling import deployments, failures, payloads, volumes
-from fleetledger.plans.refresh import command, languages, loads, previews, replay, stages, status
+from fleetledger.plans.refresh import command, digest, languages, loads, previews, replay, stages, status
+from fleetledger.plans.releases import rollouts
 from fleetledger.streaming import alerts, errors, health, refresh
 
 Query = Callable[..., DataFrame]
@@ -21,6 +22,7 @@ TOPICS: dict[str, list[Query]] = {
         languages.language_refresh,
         status.deployment_status_refresh,
         command.catalog_refresh_command,
+        digest.refresh_incident_digest,
         previews.current_health_cells,
         previews.status_change_preview,
         replay.status_run_replay,
@@ -57,6 +59,10 @@ TOPICS: dict[str, list[Query]] = {
         deployments.out_of_sync_deployments,
         deployments.degraded_resource_kinds,
     ],
+    "Releases": [
+        rollouts.release_lead_times,
+        rollouts.change_failure_rate,
+    ],
     "Languages": [
         inventory.service_language_shares,
         inventory.language_portfolio,

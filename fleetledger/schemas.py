@@ -25,6 +25,10 @@ HEALTH_RESPONSES = (
     "response_id BIGINT, run_at TIMESTAMP_NTZ, service_type STRING, service_name STRING, environment STRING, "
     "cluster STRING, status_code INT, body STRING, error STRING, fetched_at TIMESTAMP_NTZ"
 )
+ROLLOUTS = (
+    "rollout_id BIGINT, service_type STRING, service_name STRING, environment STRING, revision STRING, "
+    "rolled_out_at TIMESTAMP_NTZ"
+)
 
 TABLES = {
     "applications": APPLICATIONS,
@@ -36,6 +40,7 @@ TABLES = {
     "staged_languages": STAGED_LANGUAGES,
     "language_responses": LANGUAGE_RESPONSES,
     "health_responses": HEALTH_RESPONSES,
+    "rollouts": ROLLOUTS,
 }
 
 # What a language request names.

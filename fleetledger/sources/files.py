@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
-import time
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -41,6 +42,10 @@ class Folder:
         """The names of its files and folders."""
         return [entry.getPath().getName() for entry in self._entries()]
 
+    def listing(self) -> list[tuple[str, int, int]]:
+        """Name, size and time of its files and folders, in order."""
+        return sorted((one.getPath().getName(), one.getLen(), one.getModificationTime()) for one in self._entries())
+
     def has(self, name: str) -> bool:
         """Whether it holds that file or folder."""
         return self._files.exists(self._child(name))
@@ -58,11 +63,13 @@ class Folder:
         """Write an empty file, anew if it exists."""
         self._files.create(self._child(name), True).close()
 
-    def date_in_name_order(self) -> None:
-        """Give its files modification times that rise with their names, the order in which a stream then reads them."""
-        now = int(time.time() * 1000)
-        for age, name in enumerate(sorted(self.names(), reverse=True)):
-            self._files.setTimes(self._child(name), now - age * 1000, -1)
+    def is_plain_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self._files.isFile(self._root)
+
+    def size(self) -> int:
+        """The bytes of all files below it."""
+        return self._files.getContentSummary(self._root).getLength()
 
     def remove_file(self, name: str) -> None:
         """Remove one file. Callers only pass names that they made up and wrote themselves."""
@@ -87,3 +94,36 @@ class Folder:
         if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             self.remove_file(draft)
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
+
+
+class Journal:
+    """JSON entries in a folder, numbered from 1 without gaps. Only the newest counts, and none is ever changed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def newest(self) -> tuple[int, Any]:
+        """The newest number and entry, or 0 and ``None``. A few probes find it without listing them all."""
+        present, absent = 0, 1
+        while self._folder.has(_entry_name(absent)):
+            present, absent = absent, absent * 2
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._folder.has(_entry_name(middle)) else (present, middle)
+        return present, self._folder.read_json(_entry_name(present)) if present else None
+
+    def add(self, number: int, entry: Any) -> None:
+        """Write the entry that follows the newest. Raises ``FileExistsError`` if someone else was faster."""
+        self._folder.create_json(_entry_name(number), entry)
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def signature(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and times of these files, or of the entries of these folders, to notice a change."""
+    digest = hashlib.sha256()
+    for path in paths:
+        digest.update(json.dumps([path, Folder(spark, path).listing()]).encode())
+    return digest.hexdigest()

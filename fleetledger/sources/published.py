@@ -7,14 +7,19 @@ table as it was. Nothing is overwritten or removed.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetledger.sources.files import Folder, unique_name
+from fleetledger.operators.keyed import latest, sift
+from fleetledger.sources.files import Folder, Journal, unique_name
+
+# Beyond this many folders, the small recent ones are merged. That bounds the version file and what a reader resolves.
+MAX_WRITES = 32
 
 
 class Progress(NamedTuple):
@@ -27,10 +32,11 @@ class Progress(NamedTuple):
 @dataclass
 class _Version:
     number: int = 0
-    adopted: str | None = None
-    # Live write folders, each with its partition values and whether they are still live.
+    adopted: list[str] = field(default_factory=list)
+    # Live write folders, oldest first, each with its partition values and whether they are still live.
     writes: dict[str, dict[str, bool]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def has_reached(self, progress: Progress | None) -> bool:
         return progress is not None and self.progress.get(progress.writer, -1) >= progress.step
@@ -40,13 +46,17 @@ class _Version:
             values.update({value: False for value in partitions if value in values})
         self.writes = {name: values for name, values in self.writes.items() if any(values.values())}
 
+    def only(self, names: Sequence[str]) -> _Version:
+        return replace(self, adopted=[], writes={name: self.writes[name] for name in names})
+
 
 class PublishedTable:
     """A table under ``root`` that is replaced, appended to or revised by partition, each all-or-nothing.
 
     ``adopt`` names existing Parquet data that the table starts with. It is read in place, never copied or changed,
     and columns that it lacks are null. ``partition_by`` names a never-null column of dates, digits or plain words.
-    If two writers race, the slower one fails with ``FileExistsError`` and changes nothing.
+    With a never-null ``key``, an appended row takes the place of the earlier one with that key, so a change costs only
+    its own rows. If two writers race, the slower one fails with ``FileExistsError`` and changes nothing.
     """
 
     def __init__(
@@ -55,45 +65,45 @@ class PublishedTable:
         root: str,
         schema: str | StructType,
         partition_by: str | None = None,
-        adopt: str | None = None,
+        adopt: Sequence[str] = (),
+        key: Sequence[str] = (),
     ):
-        if adopt and partition_by:
-            raise ValueError("adopted data is not divided into partitions, so it cannot start a partitioned table")
+        if sum(map(bool, (partition_by, adopt, key))) > 1:
+            raise ValueError("a table can have partitions, adopted data or a key, but not two of these")
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
-        self._adopt = adopt
-        self._versions = Folder(spark, f"{root}/_versions")
+        self.key = list(key)
+        self._adopt = list(adopt)
+        self._versions = Journal(spark, f"{root}/_versions")
+
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> PublishedTable | None:
+        """The table under ``root`` as it was written, if it has been written at least once."""
+        _, stored = Journal(spark, f"{root}/_versions").newest()
+        if not stored:
+            return None
+        return cls(spark, root, StructType.fromJson(stored["schema"]), stored["partition_by"], key=stored["key"])
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> PublishedTable:
-        """A table that has been written at least once, with the schema and partitioning it was written with."""
-        versions = Folder(spark, f"{root}/_versions")
-        number = _newest_number(versions)
-        if not number:
-            raise FileNotFoundError(f"no table has been published under {root}")
-        stored = versions.read_json(_file_name(number))
-        return cls(spark, root, StructType.fromJson(stored["schema"]), stored["partition_by"])
+        """Like ``find``, for a table that must exist."""
+        if table := cls.find(spark, root):
+            return table
+        raise FileNotFoundError(f"no table has been published under {root}")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, or only those of some partitions. Later changes do not affect the frame."""
-        reader, folders = self.spark.read.schema(self.schema), self.folders(partitions)
-        if self.partition_by and folders:
-            reader = reader.option("basePath", self.root)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self._rows(self._current(), partitions)
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """All rows that agree with a row of ``wanted`` in its columns, and few others. The rest is only scanned."""
+        return self._rows(self._current(), narrow=lambda rows: sift(rows, wanted, wanted.columns)[0])
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that make up the table, or some of its partitions, for any other reader."""
-        version = self._current()
-        paths = [version.adopted] if version.adopted else []
-        for name, values in version.writes.items():
-            wanted = [value for value, live in values.items() if live and (partitions is None or value in partitions)]
-            if len(wanted) == len(values):
-                paths.append(f"{self.root}/{name}")
-            else:
-                paths.extend(f"{self.root}/{name}/{self.partition_by}={value}" for value in wanted)
-        return paths
+        """The Parquet folders of the table or of some partitions, oldest first, for any other reader."""
+        return self._folders(self._current(), partitions)
 
     def partitions(self) -> set[str]:
         """The partition values that hold rows, as text."""
@@ -103,31 +113,35 @@ class PublishedTable:
         """Whether that step of that writer, or a later one, has been committed."""
         return self._current().has_reached(progress)
 
+    def notes(self) -> dict[str, Any]:
+        """The latest value of each note that a writer committed along with its rows."""
+        return self._current().notes
+
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need. They can go once no job is writing or still reading them."""
         live = self._current().writes
         names = Folder(self.spark, self.root).names()
         return sorted(f"{self.root}/{name}" for name in names if name.startswith("write=") and name not in live)
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
+    def replace(self, rows: DataFrame, progress: Progress | None = None, **notes: Any) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         version = self._current()
         if not version.has_reached(progress):
-            version.adopted, version.writes = None, self._write(rows)
-            self._commit(version, progress)
+            version.adopted, version.writes = [], self._write(rows)
+            self._commit(version, progress, **notes)
 
     def replace_with_files(self, folder: str | None) -> None:
         """Make Parquet data that is already written the whole table, where it lies; ``None`` empties the table."""
         version = self._current()
-        version.adopted, version.writes = folder, {}
+        version.adopted, version.writes = [folder] if folder else [], {}
         self._commit(version, None)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add ``rows`` without rewriting the existing ones."""
+    def append(self, rows: DataFrame, progress: Progress | None = None, **notes: Any) -> None:
+        """Add ``rows`` without rewriting the existing ones. In a table with a key, they must differ in it."""
         version = self._current()
         if not version.has_reached(progress):
             version.writes.update(self._write(rows))
-            self._commit(version, progress)
+            self._commit(version, progress, **notes)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str] = (), progress: Progress | None = None
@@ -143,10 +157,39 @@ class PublishedTable:
             self._commit(version, progress)
 
     def _current(self) -> _Version:
-        number = _newest_number(self._versions)
-        if not number:
-            return _Version(adopted=self._adopt)
-        return _Version(**self._versions.read_json(_file_name(number))["version"])
+        _, stored = self._versions.newest()
+        return _Version(**stored["version"]) if stored else _Version(adopted=self._adopt)
+
+    def _folders(self, version: _Version, partitions: Collection[str] | None = None) -> list[str]:
+        paths = list(version.adopted)
+        for name, values in version.writes.items():
+            wanted = [value for value, live in values.items() if live and (partitions is None or value in partitions)]
+            if len(wanted) == len(values):
+                paths.append(f"{self.root}/{name}")
+            else:
+                paths.extend(f"{self.root}/{name}/{self.partition_by}={value}" for value in wanted)
+        return paths
+
+    def _scan(self, version: _Version, partitions: Collection[str] | None = None) -> DataFrame:
+        reader, folders = self.spark.read.schema(self.schema), self._folders(version, partitions)
+        if folders and not version.adopted:
+            reader = reader.option("basePath", self.root)
+        return reader.parquet(*folders)
+
+    def _rows(
+        self,
+        version: _Version,
+        partitions: Collection[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        names, columns = list(version.writes), self.schema.names
+        if not self.key or len(names) < 2:
+            return narrow(self._scan(version, partitions).select(*columns))
+        turn = F.array_position(F.lit(names), F.concat(F.lit("write="), "write"))
+        later = self._scan(version.only(names[1:])).withColumn("write", turn)
+        changes = latest(later, self.key, ["write"]).select(*columns)
+        unchanged = narrow(self._scan(version.only(names[:1]))).join(later.select(*self.key), self.key, "left_anti")
+        return unchanged.select(*columns).unionByName(narrow(changes))
 
     def _write(self, rows: DataFrame) -> dict[str, dict[str, bool]]:
         name = f"write=w{unique_name()}"
@@ -162,27 +205,22 @@ class PublishedTable:
         values = [entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix)]
         return {name: dict.fromkeys(values, True)} if values else {}
 
-    def _commit(self, version: _Version, progress: Progress | None) -> None:
+    def _merge_recent_writes(self, version: _Version) -> None:
+        """A folder is rewritten only along with at least as many later bytes, so a row is rewritten few times."""
+        names = list(version.writes)
+        sizes = [Folder(self.spark, f"{self.root}/{name}").size() for name in names]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(names) - 2)
+        version.writes = version.only(names[:first]).writes | self._write(self._rows(version.only(names[first:])))
+
+    def _commit(self, version: _Version, progress: Progress | None, **notes: Any) -> None:
+        if len(version.writes) > MAX_WRITES:
+            self._merge_recent_writes(version)
         version.number += 1
+        version.notes |= notes
         if progress is not None:
             version.progress[progress.writer] = progress.step
-        content = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by, "version": asdict(version)}
-        self._versions.create_json(_file_name(version.number), content)
-
-
-def _file_name(number: int) -> str:
-    return f"{number:010d}.json"
-
-
-def _newest_number(versions: Folder) -> int:
-    """Versions are numbered from 1 without gaps, so a few probes find the newest without listing them all."""
-    present, absent = 0, 1
-    while versions.has(_file_name(absent)):
-        present, absent = absent, absent * 2
-    while absent - present > 1:
-        middle = (present + absent) // 2
-        present, absent = (middle, absent) if versions.has(_file_name(middle)) else (present, middle)
-    return present
+        layout = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by, "key": self.key}
+        self._versions.add(version.number, layout | {"version": asdict(version)})
 
 
 def publish(rows: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:

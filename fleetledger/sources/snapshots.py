@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,10 +13,17 @@ from pyspark.sql.types import StructType
 from fleetledger.sources.files import Folder, unique_name
 from fleetledger.sources.scratch import measuring
 
+STAMP_FORMAT = "%Y%m%d%H%M%S"
+
+
+def current_time() -> datetime:
+    """Now, in UTC, to the second."""
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
 
 def stamp_of(run_at: datetime) -> str:
     """The 14 digits, year to second, that name a run."""
-    return f"{run_at:%Y%m%d%H%M%S}"
+    return run_at.strftime(STAMP_FORMAT)
 
 
 @dataclass(frozen=True)
@@ -26,6 +35,7 @@ class Snapshot:
     schema: StructType
     run_stamp: str
     row_count: int
+    settings: Mapping[str, Any]
 
     def read(self) -> DataFrame:
         """Its rows, with the schema that they were written with, also when there are none."""
@@ -46,25 +56,38 @@ def find_snapshot(spark: SparkSession, root: str, dataset: str, run_at: datetime
         return None
     receipt = folder.read_json(_RECEIPT)
     schema = StructType.fromJson(receipt["schema"])
-    return Snapshot(spark, f"{folder.path}/{receipt['data']}", schema, stamp_of(run_at), receipt["row_count"])
+    path = f"{folder.path}/{receipt['data']}"
+    return Snapshot(spark, path, schema, stamp_of(run_at), receipt["row_count"], receipt["settings"])
+
+
+def new_run_time(spark: SparkSession, root: str, dataset: str) -> datetime:
+    """The time of a run that resumes nothing: now, or the next second that has no snapshot of the dataset."""
+    run_at = current_time()
+    while _run_folder(spark, root, dataset, run_at).has(_RECEIPT):
+        run_at += timedelta(seconds=1)
+    return run_at
 
 
 def stage_snapshot(
-    rows: DataFrame, root: str, dataset: str, run_at: datetime, partition_by: str | None = None
+    rows: DataFrame, root: str, dataset: str, run_at: datetime | None, partition_by: str | None = None, **settings: Any
 ) -> Snapshot:
     """Write the rows under ``<root>/<dataset>/run_stamp=<stamp>``, with their schema and count beside them.
 
-    A run has one snapshot of a dataset. If it is already there it is returned as it is, so a restarted run goes on
-    with the rows that its first attempt saw. What an unfinished attempt left behind is ignored, and other runs'
-    snapshots are never touched.
+    Without ``run_at`` this is a new run. A run has one snapshot of a dataset: if it is already there it is returned as
+    it is, so a restarted run goes on with the rows that its first attempt saw, provided that its ``settings`` are the
+    same. What an unfinished attempt left behind is ignored, and other runs' snapshots are never touched.
     """
     spark = rows.sparkSession
+    run_at = run_at or new_run_time(spark, root, dataset)
     if existing := find_snapshot(spark, root, dataset, run_at):
+        if existing.settings != settings:
+            raise ValueError(f"run {existing.run_stamp} staged {dataset} with {existing.settings}, not with {settings}")
         return existing
     folder = _run_folder(spark, root, dataset, run_at)
     attempt = f"attempt={unique_name()}"
     counted, written = measuring(rows, row_count="count(1)")
     counted.write.parquet(f"{folder.path}/{attempt}", partitionBy=partition_by, compression="uncompressed")
     row_count = written.get["row_count"]
-    folder.create_json(_RECEIPT, {"data": attempt, "row_count": row_count, "schema": rows.schema.jsonValue()})
-    return Snapshot(spark, f"{folder.path}/{attempt}", rows.schema, stamp_of(run_at), row_count)
+    receipt = {"data": attempt, "row_count": row_count, "schema": rows.schema.jsonValue(), "settings": settings}
+    folder.create_json(_RECEIPT, receipt)
+    return Snapshot(spark, f"{folder.path}/{attempt}", rows.schema, stamp_of(run_at), row_count, settings)

@@ -1,17 +1,56 @@
-"""The input tables, kept as ``<data_dir>/<name>.parquet``, each a file or a folder."""
+"""Finding the tables of a folder by name, whether they are plain files or were published by a job.
+
+An input folder holds ``<name>.parquet``, each a file or a folder. A job's output folder holds the tables that the job
+changed, as published tables, and notes the folder that it takes all others from. Every report runs on either.
+"""
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetledger import schemas
+from fleetledger.sources.files import Journal
+from fleetledger.sources.published import PublishedTable
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the table lies."""
+    """Where the table lies in an input folder."""
     return f"{data_dir}/{name}.parquet"
 
 
+def note_source(spark: SparkSession, out_dir: str, data_dir: str | None) -> None:
+    """Mark an output folder as such. The tables that it does not publish are those of ``data_dir``, or else empty."""
+    if data_dir and out_dir.rstrip("/") == data_dir.rstrip("/"):
+        raise ValueError(f"{out_dir} cannot be both the input and the output folder")
+    sources, entry = Journal(spark, f"{out_dir}/_sources"), {"data_dir": data_dir}
+    number, noted = sources.newest()
+    if noted != entry:
+        # Jobs that start together on one folder note the same source.
+        with suppress(FileExistsError):
+            sources.add(number + 1, entry)
+
+
+def locate_table(spark: SparkSession, data_dir: str | None, name: str) -> tuple[list[PublishedTable], list[str]]:
+    """The published tables of that name along the chain of sources, newest first, and the plain path at its end."""
+    published = []
+    while data_dir and (noted := Journal(spark, f"{data_dir}/_sources").newest()[1]):
+        published += filter(None, [PublishedTable.find(spark, f"{data_dir}/{name}")])
+        data_dir = noted["data_dir"]
+    return published, [table_path(data_dir, name)] if data_dir else []
+
+
+def table_folders(spark: SparkSession, data_dir: str | None, name: str) -> list[str]:
+    """The Parquet files and folders that hold the table now."""
+    published, plain = locate_table(spark, data_dir, name)
+    return published[0].folders() if published else plain
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with its declared schema, so that no job is spent on inference and an empty one keeps its columns."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    published, plain = locate_table(spark, data_dir, name)
+    if published:
+        return published[0].read().select(*StructType.fromDDL(schemas.TABLES[name]).names)
+    return spark.read.schema(schemas.TABLES[name]).parquet(*plain)

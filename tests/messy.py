@@ -96,6 +96,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "staged_languages": _staged_languages(random, services),
         "language_responses": _language_responses(random),
         "health_responses": _health_responses(random),
+        "rollouts": _rollouts(random),
     }
 
 
@@ -221,3 +222,14 @@ def _health_responses(random: Random) -> list[tuple]:
         answer = _answer(random, _document(random), run + random.randint(-1, 12) / 12)
         rows.append((number, at(run), *target, *place, *answer))
     return _with_copies(random, rows)
+
+
+def _rollouts(random: Random) -> list[tuple]:
+    rows = []
+    for number in random.sample(range(900), 900):
+        target = random.choice(["backend", "data", "data-sync"]), random.choice(NAMES[:-1])
+        target = ("backend", "api") if random.random() < 0.33 else target
+        environment = random.choice(["prod", "prod", "PROD", "prod ", "Staging", "dev"])
+        revision = random.choice([None, "", "V1", *(f"v{version}" for version in range(8))])
+        rows.append((number, *target, environment, revision, at(random.randrange(140) / 2)))
+    return _with_copies(random, rows)

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 
 from fleetledger.functions import health, languages, times
 from fleetledger.functions.identifiers import fill_template, record_id
-from fleetledger.operators.json_shapes import paths_and_kinds, skeleton
+from fleetledger.operators.json_shapes import count_paths, skeleton
+from fleetledger.plans.catalog.environments import Environments
 from tests.messy import ODD_BREAKDOWNS, ODD_DOCUMENTS, ODD_STATUSES, ODD_TEXTS
 from tests.tables import document
 
@@ -164,13 +165,50 @@ def test_health_documents(spark, bodies):
     assert_agrees(spark, bodies, health.read_health("200", "value"), expected)
 
 
+def plain_paths(node, path: str):
+    kinds = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+    members = [(f"{path}.{key}", value) for key, value in node.items()] if isinstance(node, dict) else []
+    for below, value in [(f"{path}[]", value) for value in node] if isinstance(node, list) else members:
+        yield below, kinds.get(type(value), "null")
+        yield from plain_paths(value, below)
+
+
 def test_skeletons_keep_paths_and_validity(spark, bodies, breakdowns):
     texts = bodies + breakdowns
-    whole = evaluate(spark, texts, paths_and_kinds("value"))
-    assert evaluate(spark, evaluate(spark, texts, skeleton("value")), paths_and_kinds("value")) == whole
+    whole = [Counter(plain_paths(parse(text), "$") if root_problem(text) is None else ()) for text in texts]
+    assert list(map(count_paths, texts)) == whole
+    assert list(map(count_paths, evaluate(spark, texts, skeleton("value")))) == whole
     assert Counter(bool(paths) for paths in whole)[True] > 500
 
 
+def test_documents_that_differ_only_in_values_share_a_skeleton(spark):
+    texts = [json.dumps({"images": [f"é:{n}", n / 7, -n], "ready": n % 2 == 0, "note": '"' * n}) for n in range(50)]
+    assert set(evaluate(spark, texts, skeleton("value"))) == {'{"images": ["", 0, 0], "ready": true, "note": ""}'}
+
+
+def test_paths_are_found_at_any_depth():
+    found = count_paths('{"a":' + "[" * 20_000 + "1" + "]" * 20_000 + "}")
+    assert len(found) == 20_001 and found["$.a" + "[]" * 20_000, "number"] == 1
+
+
+def test_a_body_cannot_break_out_of_its_wrapper(spark):
+    sound = document("Healthy")
+    texts = [f'{sound}],"items":[{sound}', f'{sound},{{"end":1}}]}}', f'{sound},"end"]']
+    assert {read["problem"] for read in evaluate(spark, texts, health.read_health("200", "value"))} == {"invalid_json"}
+
+
+def test_validity_does_not_depend_on_depth(spark, bodies):
+    def buried(text: str, levels: int = 550) -> str:
+        return '{"deep":' + '[1, {"]":' * levels + text + "} ]" * levels + f",{document('Healthy')[1:]}"
+
+    inner = [text for text in bodies[:160] if text is not None]
+    spoilt = [buried("1") + "]", buried("1") + "{}", buried("1")[:-1], buried("[}"), buried("1[]"), "x" + buried("1")]
+    texts = [*map(buried, inner), buried("1", 10_000), "[" * 1100 + "]" * 1100, *spoilt]
+    read = [one["problem"] or one["reported"] for one in evaluate(spark, texts, health.read_health("200", "value"))]
+    expected = ["invalid_json" if parse(buried(text, 1)) is INVALID else "Healthy" for text in inner]
+    assert read == [*expected, "Healthy", "not_object", *["invalid_json"] * len(spoilt)]
+
+
 def test_statuses_are_objects_of_strings(spark):
     texts = ODD_TEXTS + ODD_STATUSES + examples(
         sometimes_damaged(objects(st.sampled_from(["prod", "Prod"]), scalars)), 500
@@ -207,10 +245,11 @@ def test_health_words_are_case_sensitive(spark):
 
 
 def test_status_text_keeps_order_and_names_that_differ_in_case(spark):
-    text = health.status_text(
-        ["prod", "dev", "DEV", 'É"'], "map('DEV', 'degraded', 'prod', 'healthy', 'other', 'healthy')"
-    )
-    assert evaluate(spark, [0], text) == ['{"prod":"healthy","dev":"unknown","dev":"degraded","\\u00c9\\"":"unknown"}']
+    names = ["prod", "dev", "DEV", None, 'É"', "prod"]
+    listed = spark.createDataFrame(enumerate(names), "env_pos INT, environment STRING")
+    answers = spark.sql("SELECT map('DEV', 'degraded', 'prod', 'healthy', 'other', 'healthy') AS healths")
+    expected = '{"prod":"healthy","dev":"unknown","dev":"degraded","\\u00c9\\"":"unknown"}'
+    assert Environments.of(listed).with_status(answers).first().status == expected
 
 
 def test_times_ignore_the_session_zone(strained):

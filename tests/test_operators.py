@@ -12,13 +12,14 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from fleetledger.operators import positions
 from fleetledger.operators.chunks import map_chunks
 from fleetledger.operators.components import connected_components
 from fleetledger.operators.itemsets import frequent_sets
-from fleetledger.operators.keyed import latest, lookup
+from fleetledger.operators.keyed import latest, lookup, matching, sift
 from fleetledger.operators.pairs import tile, tiled_join
 from fleetledger.operators.percentiles import exact_percentiles
-from fleetledger.operators.positions import number_rows
+from fleetledger.operators.positions import number_rows, page
 from fleetledger.operators.sequences import (
     as_runs,
     condense_runs,
@@ -141,24 +142,51 @@ def test_the_last_chunk_takes_the_remainder(strained, count, sizes):
     assert rows_of(chunks) == [(place + 1 - count, place, chunk) for place, chunk in enumerate(ids)]
 
 
-def test_slices_neither_overlap_nor_leave_gaps(strained):
-    numbered = number_rows(strained.range(25), ["id"])
-    assert [
-        row for start in (0, 10, 20, 30) for row in rows_of(numbered.slice(start, 10))
-    ] == [(n, n) for n in range(25)]
+@pytest.mark.parametrize(("top_rows", "sampled_keys"), [(1000, 1000), (0, 1000), (0, 60), (0, 1)])
+def test_pages_neither_overlap_nor_leave_gaps(strained, monkeypatch, top_rows, sampled_keys):
+    monkeypatch.setattr(positions, "TOP_ROWS", top_rows)
+    monkeypatch.setattr(positions, "_SAMPLED_KEYS", sampled_keys)
+    rows = strained.range(250).selectExpr("string(id % 2) AS label", "id")
+    paged = [row for start in (0, 100, 200, 300) for row in rows_of(page(rows, ["label", "id"], start, 100))]
+    assert paged == [(*row, place) for place, row in enumerate(rows_of(rows))]
+
+
+def test_a_distant_page_sorts_only_the_rows_around_it(spark, monkeypatch):
+    sizes = []
+
+    def counting(rows, order):
+        sizes.append((numbered := number_rows(rows, order)).row_count)
+        return numbered
+
+    monkeypatch.setattr(positions, "number_rows", counting)
+    assert rows_of(page(spark.range(1_000_000), ["id"], 600_000, 2)) == [(600_000, 600_000), (600_001, 600_001)]
+    assert rows_of(page(spark.range(1_000_000), ["id"], 7, 1)) == [(7, 7)]
+    assert len(sizes) == 1 and sizes[0] < 30_000
+
+
+def test_bad_chunk_and_page_sizes_are_refused(spark):
     with pytest.raises(ValueError):
-        numbered.chunks(0)
+        number_rows(spark.range(25), ["id"]).chunks(0)
     with pytest.raises(ValueError):
-        numbered.slice(-1, 5)
+        page(spark.range(25), ["id"], -1, 5)
+
+
+def test_a_chunk_function_is_called_once_per_chunk_with_its_shared_arguments(spark):
+    def describe(chunk: pa.RecordBatchReader, label: str) -> pa.Table:
+        ids = chunk.read_all()["id"].to_pylist()
+        assert ids == list(range(ids[0], ids[-1] + 1))
+        return pa.table({"first": ids[:1], "rows": [len(ids)], "tag": [f"{label}{TaskContext.get().partitionId()}"]})
 
+    numbered = number_rows(spark.range(36_002), ["id"])
+    calls = map_chunks(numbered, describe, "first BIGINT, rows BIGINT, tag STRING", 3, label="worker")
+    assert rows_of(calls) == [(0, 12_000, "worker0"), (12_000, 12_000, "worker1"), (24_000, 12_002, "worker2")]
 
-def test_chunk_functions_get_shared_arguments_and_even_chunks(spark):
-    def tag(chunk: pa.Table, label: str) -> pa.Table:
-        return chunk.append_column("tag", pa.array([f"{label}{TaskContext.get().partitionId()}"] * chunk.num_rows))
 
-    tagged = rows_of(map_chunks(spark.range(300, numPartitions=1), tag, "id BIGINT, tag STRING", 3, label="worker"))
-    assert [number for number, _ in tagged] == list(range(300))
-    assert Counter(label for _, label in tagged) == {"worker0": 100, "worker1": 100, "worker2": 100}
+def test_a_sieve_lets_every_wanted_key_through_and_few_others(strained):
+    rows, wanted = strained.range(200_000), strained.range(0, 400_000, 100)
+    passed, held_back = sift(rows, wanted, ["id"])
+    assert passed.count() + held_back.count() == 200_000 and passed.count() < 2010
+    assert rows_of(matching(rows, wanted, ["id"])) == [(number,) for number in range(0, 200_000, 100)]
 
 
 def test_tiles_make_every_pair_once_and_stay_small(strained):

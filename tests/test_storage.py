@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from fleetledger.sources import published
 from fleetledger.sources.files import Folder
 from fleetledger.sources.locks import AlreadyRunning, exclusive
 from fleetledger.sources.published import Progress, PublishedTable
@@ -43,7 +44,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
 
 def test_appends_leave_adopted_data_in_place_and_skip_repeated_steps(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/old")
-    table = PublishedTable(spark, f"{tmp_path}/table", "id BIGINT, step INT", adopt=f"{tmp_path}/old")
+    table = PublishedTable(spark, f"{tmp_path}/table", "id BIGINT, step INT", adopt=[f"{tmp_path}/old"])
     for step in (0, 1, 1, 0, 2, 3, 4):
         table.append(spark.range(1).selectExpr("id", f"{step} AS step"), Progress("writer", step))
     assert rows_of(table.read(), "step") == [(None,), (0,), (1,), (2,), (3,), (4,)]
@@ -59,6 +60,30 @@ def test_partitions_are_replaced_or_emptied_one_by_one(spark, tmp_path):
     assert len(table.read(["001"]).inputFiles()) == 1
 
 
+def test_rows_of_a_keyed_table_are_revised_without_rewriting_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "MAX_WRITES", 3)
+    table = PublishedTable(spark, str(tmp_path), "id BIGINT, step INT", key=["id"])
+    table.replace(spark.range(20_000).selectExpr("id", "0 AS step"))
+    (base,) = table.folders()
+    for step, changed in enumerate([5, 5, 5, -1, 6, 6, 6, 6], 1):
+        table.append(spark.range(changed, changed + 1).selectExpr("id", f"{step} AS step"))
+        assert rows_of(table.read().where(f"id = {changed}")) == [(changed, step)]
+    rows = PublishedTable.open(spark, str(tmp_path)).read()
+    assert (rows.count(), rows_of(rows.where("step > 0"))) == (20_001, [(-1, 4), (5, 3), (6, 8)])
+    assert rows_of(table.read_near(spark.range(4, 6))) == [(4, 0), (5, 3)]
+    assert table.folders()[0] == base and len(table.folders()) <= 3
+
+
+def test_merging_small_writes_keeps_rows_and_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "MAX_WRITES", 2)
+    table = PublishedTable(spark, str(tmp_path), "part STRING, id BIGINT", "part")
+    for number in range(4):
+        table.append(spark.range(2).selectExpr("string(id) AS part", f"{number}L AS id"))
+    table.replace_partitions(spark.range(9, 10).selectExpr("'0' AS part", "id"))
+    assert rows_of(table.read()) == [("0", 9), ("1", 0), ("1", 1), ("1", 2), ("1", 3)]
+    assert len(table.folders()) <= 2
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_json("1.json", "first")

@@ -7,7 +7,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from fleetledger.plans.catalog.exports import catalog_chunk_split, catalog_name_order
+from fleetledger.plans.catalog.exports import catalog_chunk_split, catalog_name_order, catalog_snapshot_extract
 from fleetledger.plans.history.upkeep import (
     health_observation_table,
     history_retention,
@@ -17,8 +17,10 @@ from fleetledger.plans.history.upkeep import (
 from fleetledger.plans.polling.payloads import payload_quarantine
 from fleetledger.plans.refresh.loads import staged_language_load, staged_status_load, status_history_append
 from fleetledger.plans.refresh.replay import status_run_replay
+from fleetledger.plans.refresh.stages import parquet_snapshot_sink, union_chunk_results
 from fleetledger.sources.published import PublishedTable
 from tests.messy import messy_tables
+from tests.shop import SHOP
 from tests.tables import at, rows_of, write_tables
 
 
@@ -42,6 +44,22 @@ def test_each_chunk_can_be_read_alone(spark, messy_dir, tmp_path):
     assert rows_of(spark.read.parquet(str(folder)), "service_id") == rows_of(chunks.where("chunk_id = 1"), "service_id")
 
 
+@pytest.mark.parametrize("export", [catalog_snapshot_extract, parquet_snapshot_sink, union_chunk_results])
+def test_a_second_export_shows_the_new_data_and_keeps_the_first(spark, tmp_path, export):
+    first = export(spark, write_tables(tmp_path / "in", **SHOP), f"{tmp_path}/out")
+    shrunk = SHOP | {"services": SHOP["services"][1:2]}
+    second = export(spark, write_tables(tmp_path / "in", **shrunk), f"{tmp_path}/out")
+    assert first.count() > second.count() == 1
+
+
+def test_a_new_split_takes_the_new_worker_count_and_a_resumed_one_refuses_it(spark, messy_dir, tmp_path):
+    splits = [catalog_chunk_split(spark, messy_dir, str(tmp_path), workers=workers) for workers in (3, 5)]
+    assert [split.select("chunk_id").distinct().count() for split in splits] == [3, 5]
+    catalog_chunk_split(spark, messy_dir, str(tmp_path), at(0), workers=3)
+    with pytest.raises(ValueError, match="workers"):
+        catalog_chunk_split(spark, messy_dir, str(tmp_path), at(0), workers=5)
+
+
 def test_replaying_one_run_replaces_only_its_folder(spark, messy_dir, tmp_path):
     whole = status_run_replay(spark, messy_dir, str(tmp_path), runs_per_commit=2)
     again = status_run_replay(spark, messy_dir, str(tmp_path), run_at=at(24))
