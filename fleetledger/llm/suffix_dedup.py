@@ -23,15 +23,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetledger.llm.arrays import bounds_of, pack, run_bounds, slices_by_weight, spread, unpack
-from fleetledger.llm.suffix_sort import window_classes
+from fleetledger.llm.arrays import bounds_of, pack, run_bounds, scramble, slices_by_weight, spread, unpack
 from fleetledger.llm.text_blocks import WORD_BYTES, Block, pack_blocks
+from fleetledger.llm.text_pieces import RUN, Pieces, Runs
 from fleetledger.sources.scratch import store_and_measure
 
-# Consecutive windows of one document: its id, where in its block they start, and how many they are.
-_RUN = np.dtype([("id", "<i8"), ("start", "<i4"), ("count", "<i4")])
-_BYTES_PER_STEP = 1 << 20
+_SENT = pa.schema(
+    {"shard": pa.int64(), "block": pa.int64(), "runs": pa.binary(), "n_bytes": pa.int64(), "text": pa.binary()}
+)
+_WINDOWS_PER_STEP = 1 << 20
 
 
 def remove_repeats(
@@ -110,168 +112,80 @@ class _Census:
         return counted.groupBy("part").applyInArrow(compare, "block BIGINT, keys BINARY, crowded BINARY, n_runs BIGINT")
 
 
-@dataclass(frozen=True)
-class _Pieces:
-    """Runs of windows, the block of each, and their text end to end."""
-
-    length: int
-    blocks: np.ndarray
-    runs: np.ndarray
-    text: np.ndarray
-
-    @classmethod
-    def cut(cls, block: Block, starts: np.ndarray, counts: np.ndarray, length: int) -> _Pieces:
-        text = _gather(block.data, starts, counts + length - 1)
-        return cls(length, np.full(len(starts), block.number), _runs(block.id_at(starts), starts, counts), text)
-
-    @classmethod
-    def received(cls, rows: pa.RecordBatch, length: int) -> _Pieces:
-        runs, sizes = unpack(rows["runs"], _RUN)
-        texts = zip(rows["text"].to_pylist(), rows["n_bytes"].to_pylist())
-        text = np.frombuffer(b"".join(pa.decompress(data, size, "zstd") for data, size in texts), np.uint8)
-        return cls(length, np.repeat(rows["block"].to_numpy(), sizes), runs, text)
-
-    @classmethod
-    def joined(cls, parts: list[_Pieces]) -> _Pieces:
-        fields = zip(*((part.blocks, part.runs, part.text) for part in parts))
-        return cls(parts[0].length, *map(np.concatenate, fields))
-
-    @property
-    def bounds(self) -> np.ndarray:
-        return bounds_of(self.runs["count"] + self.length - 1)
-
-    def later_copies(self) -> np.ndarray:
-        """For each window in order, whether a document with a smaller id has it among these pieces."""
-        classes = window_classes(self.text, spread(self.bounds[:-1], self.runs["count"]), self.length)
-        ids = np.repeat(self.runs["id"], self.runs["count"])
-        earliest = np.full(classes.max(initial=0) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(earliest, classes, ids)
-        return ids > earliest[classes]
-
-    def holding(self, windows: np.ndarray) -> _Pieces:
-        """The pieces that have any of the marked windows."""
-        kept = np.logical_or.reduceat(windows, bounds_of(self.runs["count"])[:-1])
-        text = self.text[np.repeat(kept, np.diff(self.bounds))]
-        return _Pieces(self.length, self.blocks[kept], self.runs[kept], text)
-
-    def report(self, windows: np.ndarray) -> dict:
-        """The marked windows as packed ``runs``, one row per ``block``."""
-        firsts = bounds_of(self.runs["count"])
-        edges = np.union1d(run_bounds(windows), firsts)
-        marked = windows[edges[:-1]]
-        first, counts = edges[:-1][marked], np.diff(edges)[marked]
-        piece = np.searchsorted(firsts, first, "right") - 1
-        runs = _runs(self.runs["id"][piece], self.runs["start"][piece] + first - firsts[piece], counts)
-        order = np.argsort(self.blocks[piece], kind="stable")
-        blocks = self.blocks[piece][order]
-        bounds = run_bounds(blocks)
-        return {"block": blocks[bounds[:-1]], "runs": pack(runs[order], bounds)}
-
-
-def _runs(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    runs = np.empty(len(starts), _RUN)
-    runs["id"], runs["start"], runs["count"] = ids, starts, counts
-    return runs
-
-
-def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    parts = [data[spread(starts[part], sizes[part])] for part in slices_by_weight(sizes, _BYTES_PER_STEP)]
-    return np.concatenate([data[:0], *parts])
-
-
-def _stretches(windows: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    """Bounds of the stretches of consecutive positions that have equal keys."""
-    return run_bounds(windows - np.arange(len(windows)), *keys)
-
-
 def _cut_pieces(blocks: DataFrame, shared: DataFrame, census: _Census, shards: int) -> DataFrame:
-    """The pieces for each shard. What a block has settled by itself goes along, without text, to a negative shard."""
+    """The pieces for each shard. The runs that a block has settled by itself go along, without text."""
     length = census.length
 
     def cut(stored: pa.Table, anchors_elsewhere: pa.Table) -> pa.Table:
         block = Block.at(stored)
         starts, counts, anchors = block.anchored_runs(length)
-        settled, removed = _search_block(block, starts, counts, anchors, length)
+        settled = _search_block(block, starts, counts, anchors, length)
+        undecided = np.ones(len(block.data), bool)
+        undecided[spread(settled.runs["start"], settled.runs["count"])] = False
+        own = pa.table(settled.by_block())
+        rows = [own.append_column("shard", [_shard_of(scramble(own["block"].to_numpy().view(np.uint64)), shards)])]
 
         keys, elsewhere = census.keys(anchors), unpack(anchors_elsewhere["keys"], np.int64)[0]
-        sent = _is_among(keys, elsewhere)
-        crowded = _is_among(keys[sent], elsewhere[unpack(anchors_elsewhere["crowded"], bool)[0]])
-        windows = spread(starts[sent], counts[sent])
-        undecided = ~removed[windows]
-        windows = windows[undecided]
-        routes, crowded = (np.repeat(values, counts[sent])[undecided] for values in (anchors[sent], crowded))
-        routes[crowded] = block.window_hashes(windows[crowded], length)
+        crowded = _is_among(keys, elsewhere[unpack(anchors_elsewhere["crowded"], bool)[0]])
+        travelling = np.flatnonzero(_is_among(keys, elsewhere))
+        for part in slices_by_weight(counts[travelling], _WINDOWS_PER_STEP):
+            sent = travelling[part]
+            windows, run = spread(starts[sent], counts[sent]), np.repeat(sent, counts[sent])
+            windows, run = windows[undecided[windows]], run[undecided[windows]]
+            routes = anchors[run]
+            routes[crowded[run]] = block.window_hashes(windows[crowded[run]], length)
+            bounds = run_bounds(windows - np.arange(len(windows)), run, routes)
+            firsts = bounds[:-1]
+            rows.append(_deal_out(block, windows[firsts], np.diff(bounds), _shard_of(routes[firsts], shards), length))
+        return pa.concat_tables([_SENT.empty_table(), *rows], promote_options="default")
 
-        rows = _deal_out(block, windows, (routes % np.uint64(shards)).astype(np.int64), length)
-        own = {"shard": -1 - settled["block"], "n_bytes": np.zeros_like(settled["block"])}
-        own["text"] = pa.nulls(len(settled["block"]), pa.binary())
-        return pa.concat_tables([rows, pa.table(settled | own).select(rows.column_names)])
+    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(cut, from_arrow_schema(_SENT))
 
-    both = blocks.groupBy("block").cogroup(shared.groupBy("block"))
-    return both.applyInArrow(cut, "shard BIGINT, block BIGINT, runs BINARY, n_bytes BIGINT, text BINARY")
+
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return (hashes % np.uint64(shards)).astype(np.int64)
 
 
 def _is_among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.is_in(pa.array(keys), pa.array(known)).to_numpy(zero_copy_only=False)
 
 
-def _search_block(
-    block: Block, starts: np.ndarray, counts: np.ndarray, anchors: np.ndarray, length: int
-) -> tuple[dict, np.ndarray]:
-    """The windows that an earlier document of the same block has: as a report, and as a mask over the block."""
+def _search_block(block: Block, starts: np.ndarray, counts: np.ndarray, anchors: np.ndarray, length: int) -> Runs:
+    """The windows that an earlier document of the same block has. Neighbouring runs are searched as one piece."""
     order = np.argsort(anchors)
     bounds, documents = run_bounds(anchors[order]), block.document_at(starts)[order]
     several = np.minimum.reduceat(documents, bounds[:-1]) != np.maximum.reduceat(documents, bounds[:-1])
     chosen = np.sort(order[np.repeat(several, np.diff(bounds))])
-    windows = spread(starts[chosen], counts[chosen])
-    stretches = _stretches(windows)
-    pieces = _Pieces.cut(block, windows[stretches[:-1]], np.diff(stretches), length)
-    later, removed = pieces.later_copies(), np.zeros(len(block.data), bool)
-    removed[windows[later]] = True
-    return pieces.report(later), removed
-
-
-def _deal_out(block: Block, windows: np.ndarray, shard_of: np.ndarray, length: int) -> pa.Table:
-    """One row per shard, with the pieces that hold its windows."""
-    stretches = _stretches(windows, shard_of)
-    order = np.argsort(shard_of[stretches[:-1]], kind="stable")
-    firsts, counts = stretches[:-1][order], np.diff(stretches)[order]
-    pieces, bounds = _Pieces.cut(block, windows[firsts], counts, length), run_bounds(shard_of[firsts])
-    cuts = pieces.bounds[bounds]
-    texts = [pa.compress(pieces.text[start:stop], "zstd", asbytes=True) for start, stop in zip(cuts, cuts[1:])]
-    return pa.table(
-        {
-            "shard": shard_of[firsts[bounds[:-1]]],
-            "block": pieces.blocks[bounds[:-1]],
-            "runs": pack(pieces.runs, bounds),
-            "n_bytes": np.diff(cuts),
-            "text": pa.array(texts, pa.binary()),
-        }
-    )
+    before = bounds_of(counts[chosen])
+    stretches = run_bounds(starts[chosen] - before[:-1])
+    return Pieces.cut(block, starts[chosen[stretches[:-1]]], np.diff(before[stretches]), length).search()[0]
+
+
+def _deal_out(block: Block, starts: np.ndarray, counts: np.ndarray, shard_of: np.ndarray, length: int) -> pa.Table:
+    order = np.argsort(shard_of, kind="stable")
+    bounds = run_bounds(shard_of[order])
+    rows = Pieces.cut(block, starts[order], counts[order], length).to_rows(bounds)
+    return rows.append_column("shard", [shard_of[order[bounds[:-1]]]])
 
 
 def _search_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """The later copies, by block. A shard that outgrows its size reports early and keeps only the earliest copies."""
+    """The later copies, by block. A shard that outgrows its size reports early and keeps only the earliest pieces."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, limit = [], 0, 2 * shard_bytes
         for batch in batches:
-            if batch["text"].null_count:
-                yield batch.select(["block", "runs"])
-                continue
-            for part in slices_by_weight(batch["n_bytes"].to_numpy(), shard_bytes // 2):
-                held.append(_Pieces.received(batch[part], length))
+            yield batch.select(["block", "runs"]).filter(batch["text"].is_null())
+            arrived = batch.drop_null()
+            for part in slices_by_weight(arrived["n_bytes"].to_numpy(), shard_bytes // 2):
+                held.append(Pieces.from_rows(arrived[part], length))
                 size += len(held[-1].text)
                 if size > limit:
-                    so_far = _Pieces.joined(held)
-                    later = so_far.later_copies()
-                    yield pa.record_batch(so_far.report(later))
-                    held = [so_far.holding(~later)]
-                    size = len(held[0].text)
+                    later, remaining = Pieces.joined(held).search()
+                    yield later.by_block()
+                    held, size = [remaining], len(remaining.text)
                     limit = max(limit, size + shard_bytes, size * 3 // 2)
         if held:
-            whole = _Pieces.joined(held)
-            yield pa.record_batch(whole.report(whole.later_copies()))
+            yield Pieces.joined(held).search()[0].by_block()
 
     return pieces.groupBy("shard").applyInArrow(search, "block BIGINT, runs BINARY")
 
@@ -279,7 +193,7 @@ def _search_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFram
 def _strip(blocks: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
     def strip(stored: pa.Table, reported: pa.Table) -> pa.Table:
         block = Block.at(stored)
-        starts, ends = _merged_spans(block, unpack(reported["runs"], _RUN)[0], length)
+        starts, ends = _merged_spans(block, unpack(reported["runs"], RUN)[0], length)
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(block.data)]])
         kept = block.data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
         first_span, origin = np.searchsorted(starts, block.bounds), block.bounds[block.document_at(starts)]

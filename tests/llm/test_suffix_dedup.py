@@ -58,7 +58,9 @@ def test_buckets_stay_small_when_all_suffixes_tie():
     assert max(map(len, buckets)) < 2500
 
 
-@pytest.mark.parametrize(("length", "block_bytes", "shard_bytes"), [(50, 2000, 3000), (9, 500, 4000), (70, 10**6, 10**6)])
+@pytest.mark.parametrize(
+    ("length", "block_bytes", "shard_bytes"), [(50, 2000, 3000), (9, 500, 4000), (70, 10**6, 10**6)]
+)
 def test_copies_crowded_passages_and_overlaps(spark, length, block_bytes, shard_bytes):
     draw, boilerplate, quoted = random.Random(length), prose(-1, 25), prose(-2, 200) + " é漢😀" * 30
     rows = []
