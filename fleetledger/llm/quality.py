@@ -1,17 +1,19 @@
 """A quality classifier by pairwise ranking (Bradley and Terry, 1952).
 
-Each document has a strength, and the chance that one is preferred to another is the logistic function of the difference.
-Strength is linear in the features, so it is learned by logistic loss on the feature differences of preference pairs.
-Preferences only order documents. The line between good and bad is a quantile of the strengths of the whole corpus.
+Each document has a strength, and the chance that one is preferred to another is the logistic function of the gap
+between them. Strength is linear in the features, so it is learned by logistic loss on the feature differences of
+preference pairs. Preferences only order documents; the line between good and bad is a quantile of the strengths of the
+whole corpus.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,11 @@ from fleetledger.sources.scratch import store
 
 # Each feature enters as this many ramps across its range, so that strength can rise and fall again along it.
 _RAMPS = 4
-_RIDGE = 1e-3
+_RIDGE = 1e-4
 _NEWTON_STEPS = 40
 _OPPONENTS = 3
 # Strengths are counted in steps of this size. The ramps bound them, and with that the number of steps.
-_STEP = 1 / 256
+_STEP = 1 / 64
 _QUANTILES = np.linspace(0, 1, 10_001)
 
 
@@ -41,34 +43,50 @@ class Ranker:
 
     @classmethod
     def fit(cls, better: np.ndarray, worse: np.ndarray) -> Ranker:
-        """Minimise the pairs' mean logistic loss, with a ridge, by Newton's method. No pairs give equal strengths."""
+        """Minimise the pairs' mean logistic loss, with a ridge. No pairs give equal strengths."""
         seen = np.concatenate([better, worse]) if len(better) else np.zeros((1, len(FEATURES)))
         lows, highs = np.quantile(seen, [0.001, 0.999], axis=0)
         untrained = cls(lows, np.maximum(highs - lows, 0.05) / _RAMPS, np.zeros(len(FEATURES) * _RAMPS))
-        gaps, weights = untrained.ramps(better) - untrained.ramps(worse), untrained.weights
-        for _ in range(_NEWTON_STEPS if len(gaps) else 0):
-            upset = np.exp(-np.logaddexp(0, gaps @ weights))
-            slope = _RIDGE * weights - gaps.T @ upset / len(gaps)
-            curvature = _RIDGE * np.eye(len(weights)) + (gaps.T * (upset * (1 - upset))) @ gaps / len(gaps)
-            step = np.linalg.solve(curvature, slope)
-            weights = weights - step
-            if np.abs(step).max() < 1e-6:
-                break
-        return cls(untrained.lows, untrained.widths, weights)
+        if not len(better):
+            return untrained
+        gaps = untrained.ramps(better)
+        gaps -= untrained.ramps(worse)
+        return replace(untrained, weights=_minimise_logistic_loss(gaps))
 
     def ramps(self, features: np.ndarray) -> np.ndarray:
         """The value of every ramp for each row of features."""
         climbed = ((features - self.lows) / self.widths)[:, :, None] - np.arange(_RAMPS)
-        return np.clip(climbed, 0, 1).reshape(len(features), len(self.weights))
+        return np.clip(climbed, 0, 1, out=climbed).reshape(len(features), len(self.weights))
 
     def strength(self, features: Column) -> Column:
         """The strength for a column of ``text_features``; null where that is null."""
-        total = F.lit(0.0)
-        for place, weights in enumerate(self.weights.reshape(-1, _RAMPS).tolist()):
-            climbed = (F.get(features, place) - float(self.lows[place])) / float(self.widths[place])
-            ramps = [F.least(F.greatest(climbed - ramp, F.lit(0.0)), F.lit(1.0)) for ramp in range(_RAMPS)]
-            total += sum(ramp * weight for ramp, weight in zip(ramps, weights))
-        return F.when(features.isNotNull(), total)
+
+        def strengths(rows: pa.Array) -> pa.Array:
+            known, values = rows.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(rows))
+            values[known] = (self.ramps(_matrix(rows)) * self.weights).sum(axis=1)
+            return pa.array(values, mask=~known)
+
+        return F.arrow_udf(strengths, "DOUBLE")(features)
+
+
+def _minimise_logistic_loss(gaps: np.ndarray) -> np.ndarray:
+    """Newton's method, with each step halved until it lowers the loss."""
+
+    def loss(weights: np.ndarray) -> float:
+        return np.logaddexp(0, -(gaps @ weights)).mean() + _RIDGE * weights @ weights / 2
+
+    weights = np.zeros(gaps.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        upset = np.exp(-np.logaddexp(0, gaps @ weights))
+        slope = _RIDGE * weights - gaps.T @ upset / len(gaps)
+        curvature = _RIDGE * np.eye(len(weights)) + (gaps.T * (upset * (1 - upset))) @ gaps / len(gaps)
+        step, before = np.linalg.solve(curvature, slope), loss(weights)
+        if step @ slope < 1e-12:
+            break
+        while loss(weights - step) > before:
+            step /= 2
+        weights = weights - step
+    return weights
 
 
 @dataclass(frozen=True)
@@ -135,10 +153,8 @@ def train_on_labels(
         .where("label = highest")
     )
     examples = store(_one_per_id(profiles).join(agreed, "doc_id"))
-    good, bad = (
-        _matrix(examples.where(f"label = {label}").orderBy(F.xxhash64("doc_id")).limit(max_examples).toArrow()[1])
-        for label in (1, 0)
-    )
+    drawn = (examples.where(f"label = {label}").orderBy(F.xxhash64("doc_id")).limit(max_examples) for label in (1, 0))
+    good, bad = (_matrix(sample.toArrow()["features"]) for sample in drawn)
     better, worse = _opponents(len(good), len(bad))
     ranker = Ranker.fit(good[better], bad[worse])
     if not len(better):
@@ -153,7 +169,7 @@ def strength_quantiles(profiles: DataFrame, ranker: Ranker, shares: np.ndarray)
     It lies halfway between the strengths on either side, which are counted exactly, in steps of ``_STEP``.
     """
     step = F.floor(ranker.strength(F.col("features")) / _STEP).alias("step")
-    counted = profiles.where("features IS NOT NULL").groupBy(step).count().toArrow().sort_by("step")
+    counted = profiles.where("features IS NOT NULL").select(step).groupBy("step").count().toArrow().sort_by("step")
     if not counted.num_rows:
         return np.full(len(shares), -math.inf)
     steps, below = counted["step"].to_numpy(), np.cumsum(counted["count"].to_numpy())
@@ -165,8 +181,8 @@ def _one_per_id(profiles: DataFrame) -> DataFrame:
     return profiles.where("features IS NOT NULL").groupBy("doc_id").agg(F.min("features").alias("features"))
 
 
-def _matrix(features: pa.ChunkedArray) -> np.ndarray:
-    return features.combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES)).astype(float)
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(features).to_numpy().reshape(-1, len(FEATURES)).astype(float)
 
 
 def _opponents(good: int, bad: int) -> tuple[np.ndarray, np.ndarray]:
