@@ -114,13 +114,15 @@ def _record(captured_at: datetime) -> Column:
 
 
 def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 4) -> DataFrame:
-    """Rewrite the archives under ``source`` into ``target`` with one gzip member per record, each with its sidecar.
+    """Rewrite the archives under ``source`` into a new folder with one gzip member per record, each with its sidecar.
 
     Returns one row per file: ``source``, ``archive``, ``n_records`` and ``n_bytes``. A file may be one gzip stream,
     several, or not compressed; its records are copied byte for byte, whatever their size. A file that is cut off or
     is no archive fails the job and names itself. Files get their final names only when they are whole, the sidecar
     last, so a lost task can simply be run again.
     """
+    if Folder(spark, target).names():
+        raise FileExistsError(f"{target} is not empty")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
     folder = Folder(spark, target).create()
 

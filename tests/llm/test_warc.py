@@ -53,8 +53,9 @@ def test_any_layout_becomes_one_indexed_member_per_record(spark, tmp_path):
     source.mkdir()
     for name, data in layouts.items():
         (source / name).write_bytes(data)
-    for _ in range(2):
-        assert bag(warc.normalise_archives(spark, str(source), str(target)), "n_records") == {(3,): 3}
+    assert bag(warc.normalise_archives(spark, str(source), str(target)), "n_records") == {(3,): 3}
+    with pytest.raises(FileExistsError):
+        warc.normalise_archives(spark, str(source), str(target))
     assert len(list(target.iterdir())) == 2 * len(layouts)
     for archive in target.glob("*.warc.gz"):
         data = archive.read_bytes()
