@@ -29,12 +29,13 @@ _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 class Tolerance:
     """What counts as a copy. Lengths are in characters, after texts are reduced to lower-case words.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half. A shorter item is one passage, and one below
-    ``min_chars`` proves nothing and is ignored. A copy of a passage may differ from it by ``error_rate`` edits per
-    character, though never by so many that none of its q-grams need survive.
+    An item is cut into passages of ``passage_chars``, each a quarter of that after the last; by default any copied
+    stretch of about a dozen words holds one. A shorter item is one passage, and one below ``min_chars`` proves nothing
+    and is ignored. A copy of a passage may differ from it by ``error_rate`` edits per character, though never by so
+    many that none of its q-grams need survive.
     """
 
-    passage_chars: int = 80
+    passage_chars: int = 64
     min_chars: int = 24
     error_rate: float = 0.1
     q: int = 8
@@ -86,7 +87,7 @@ def drop_contaminated(
 
 
 def _passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    size, stride = tolerance.passage_chars, max(1, tolerance.passage_chars // 2)
+    size, stride = tolerance.passage_chars, max(1, tolerance.passage_chars // 4)
 
     def cut(text: str) -> list[str]:
         if len(text) < tolerance.min_chars:

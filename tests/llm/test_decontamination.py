@@ -64,7 +64,7 @@ def test_texts_are_normalised_one_by_one():
     assert ["".join(map(chr, points)) for points in plain] == ["ünï code 42 ", "", " ", " x"]
 
 
-@pytest.mark.parametrize("passages_per_pass", [10_000, 12])
+@pytest.mark.parametrize("passages_per_pass", [10_000, 24])
 def test_reworded_partial_and_odd_rows(spark, passages_per_pass):
     long, short, nameless = prose(1, 100), "What is the airspeed of an unladen swallow?", prose(2, 30)
     items = [(1, long), (1, long), (2, short), (3, "too short"), (4, None), (5, ""), (None, nameless)]
