@@ -8,6 +8,7 @@ log-likelihood by more than a penalty.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 NGRAM_BUCKETS = 1 << 17
 # The model is broadcast, and takes half a megabyte per language whatever the size of the corpus.
-MAX_LANGUAGES = 512
+MAX_LANGUAGES = 256
 
 # The share of every language's n-grams that is taken from the average language, so that none is impossible.
 _BACKGROUND = 0.01
@@ -34,6 +35,8 @@ _BACKGROUND = 0.01
 _STRAY_WORD = 1e-4
 _EM_STEPS = 8
 _BLANK = ord(" ")
+_LONGEST_WORD = 32
+_PIECE = re.compile(rf"\S{{1,{_LONGEST_WORD}}}")
 
 _SHARE = pa.struct({"lang": pa.string(), "share": pa.float64()})
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "languages": pa.list_(_SHARE)})
@@ -105,7 +108,8 @@ def identify_languages(
 
     def identify(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         received = LanguageModel(**shared.value)
-        return (_verdicts(texts, received, penalty) for part in parts for texts in in_parts(part, part_bytes))
+        for part in parts:
+            yield from (_verdicts(texts, received, penalty, part_bytes) for texts in in_parts(part, part_bytes))
 
     return with_fields(docs, map_texts(docs[text_column], _VERDICT, identify), _VERDICT.names)
 
@@ -131,16 +135,29 @@ class _Spellings:
             yield self._word_at[starts], (hashes[starts] & (NGRAM_BUCKETS - 1)).astype(np.int64)
 
 
-def _count_ngrams(texts: pa.Array) -> np.ndarray:
+def _words(texts: pa.Array) -> Words:
+    """Scripts that are written without spaces are cut into pieces, so that they can be mixed like words."""
     words = Words.of(texts)
+    overlong = pc.utf8_length(words.vocabulary).to_numpy() > _LONGEST_WORD
+    if not overlong.any():
+        return words
+    affected = np.bincount(words.text_of[overlong[words.entries]], minlength=len(texts)) > 0
+    cut = [" ".join(_PIECE.findall(text)) for text in texts.filter(affected).to_pylist()]
+    return Words.of(pc.replace_with_mask(texts, affected, pa.array(cut, texts.type)))
+
+
+def _count_ngrams(texts: pa.Array) -> np.ndarray:
+    words = _words(texts)
     uses, counts = np.bincount(words.entries), np.zeros(NGRAM_BUCKETS)
-    for word, bucket in _Spellings(words.vocabulary).ngrams():
-        counts += np.bincount(bucket, uses[word], NGRAM_BUCKETS)
+    for vocabulary in in_parts(words.vocabulary):
+        for word, bucket in _Spellings(vocabulary).ngrams():
+            counts += np.bincount(bucket, uses[word], NGRAM_BUCKETS)
+        uses = uses[len(vocabulary) :]
     return counts
 
 
 def _word_likelihoods(spellings: _Spellings, model: LanguageModel) -> np.ndarray:
-    """By language and word, relative to the word's best language. A character is in several n-grams, but counts once."""
+    """By language and word, relative to the word's best language. N-grams overlap, so their sum is tempered."""
     logs = np.zeros((len(spellings.has_letter), len(model.languages)), np.float32)
     for word, bucket in spellings.ngrams():
         firsts = np.flatnonzero(np.diff(word, prepend=-1))
@@ -149,14 +166,16 @@ def _word_likelihoods(spellings: _Spellings, model: LanguageModel) -> np.ndarray
     return np.exp(logs - logs.max(axis=0)) + _STRAY_WORD
 
 
-def _verdicts(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
+def _verdicts(texts: pa.Array, model: LanguageModel, penalty: float, part_bytes: int) -> pa.Array:
     verdicts = [(UNDETERMINED, 0.0, [])] * len(texts)
-    words = Words.of(texts)
-    spellings = _Spellings(words.vocabulary)
-    telling = spellings.has_letter[words.entries]
-    if model.languages and telling.any():
+    words = _words(texts)
+    if not model.languages or not len(words.entries):
+        return pa.array(verdicts, _VERDICT)
+    spelled = map(_Spellings, in_parts(words.vocabulary, part_bytes))
+    has_letter, by_word = map(np.hstack, zip(*((part.has_letter, _word_likelihoods(part, model)) for part in spelled)))
+    if (telling := has_letter[words.entries]).any():
         sizes = np.bincount(words.text_of[telling])
-        likelihoods = _word_likelihoods(spellings, model).take(words.entries[telling], axis=1)
+        likelihoods = by_word.take(words.entries[telling], axis=1)
         proportions, scores = select_mixtures(likelihoods, sizes[sizes > 0], model.log_priors, penalty)
         for text, shares, score in zip(np.flatnonzero(sizes), proportions.T.tolist(), scores.tolist()):
             found = sorted((pair for pair in zip(model.languages, shares) if pair[1]), key=lambda pair: -pair[1])

@@ -54,6 +54,12 @@ def test_mixtures_and_the_penalty(spark, model):
     assert len(identify_languages(docs.where("doc_id = 3"), model, penalty=0).first().languages) == 2
 
 
+def test_text_without_spaces_can_be_mixed_too(spark, model):
+    unspaced = (written_in("east", 600) + written_in("north", 200)).replace(" ", "")
+    found = identify_languages(frame(spark, [(1, unspaced), (2, "vik")], partitions=1), model).orderBy("doc_id")
+    assert [[part.lang for part in row.languages] for row in found.collect()] == [["east", "north"], ["north"]]
+
+
 def test_odd_rows(spark, model):
     late_majority = f"{written_in('north', 150_000)} {written_in('south', 250_000)}"
     rows = [(1, None), (2, ""), (3, "12 … 😀"), (None, "Лимо!"), (4, "vik"), (4, "vik"), (5, late_majority), (6, "漢")]
