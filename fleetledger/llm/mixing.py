@@ -23,7 +23,7 @@ from fleetledger.sources.scratch import store, store_and_measure
 _RESULTS = ("size", "source_size", "target", "copies", "taken")
 _QUALITY_RANGE = (1e-9, 1e9)
 
-# Ever finer cells of the order by key and row. Rows that tie on the key are still summed in lots before they are sorted.
+# Ever finer cells of the order by key and row. Rows that tie on the key are summed in lots before any is sorted.
 _CELLS = (
     {"coarse": "floor(log_key * 256)"},
     {"fine": "floor(log_key * 1048576)"},

@@ -150,3 +150,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(CAST(benchmark_copies.item_id AS ARRAY<STRING>), ',') AS item_ids",
         "array_min(benchmark_copies.edits) AS fewest_edits",
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        embedding_near_duplicates,
+        repeated_passages,
+        personal_data,
+        document_languages,
+        simhash_groups,
+        source_mix,
+        document_licenses,
+        quality_scores,
+        archived_pages,
+        benchmark_contamination,
+    )
+}

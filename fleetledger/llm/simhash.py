@@ -124,7 +124,7 @@ def drop_near_duplicates(
     return keyed.dropDuplicates(["digest"]).join(keepers, "digest").select(*slots).toDF(*docs.columns)
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int, bands: int = 3, shard_size: int = 1 << 20) -> DataFrame:
+def group_fingerprints(prints: DataFrame, max_distance: int, bands: int = 3, shard_size: int = 1 << 19) -> DataFrame:
     """Add ``root`` and ``component_id`` to a stored table of ``id`` and ``node``, a fingerprint.
 
     Equal fingerprints are searched once, however many rows have them. A task holds about ``shard_size`` of them.

@@ -32,7 +32,7 @@ def stages(spark, tmp_path_factory) -> dict:
     texts = [(number, prose(number, 300).replace(" ", " | " if number in SPOILT else " ")) for number in range(60)]
     rows = [(*row, None, [None, "web", "web"][at % 3], len(row[1] or "")) for at, row in enumerate(texts + PLANTED)]
     labels = [(number, int(number not in SPOILT), 0) for number in range(40)]
-    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels, benchmark=[(1, ITEM)])
+    folder = write_corpus(spark, tmp_path_factory.mktemp("llm"), documents=rows, labels=labels, benchmark=[(1, ITEM)])
     docs, results = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, with_clashing_columns(docs, "before", "size", "epoch"), folder).write.parquet(f"{folder}/{name}")
