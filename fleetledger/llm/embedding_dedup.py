@@ -27,6 +27,7 @@ _LARGEST_CODE = 127
 # Covers the single-precision rounding of the scaled products. The integer products themselves are exact.
 _ROUNDING = 1e-5
 _CELLS_PER_STEP = 1 << 20
+_TILE_PAIRS_PER_CORE = 4
 _TILE_PAIR = ("dimension", "low_tile", "high_tile")
 
 
@@ -76,7 +77,7 @@ def link_embeddings(
     *,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    tile_rows: int = 8192,
+    tile_values: int = 1 << 21,
 ) -> DataFrame:
     """One row per input row: its id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -86,6 +87,7 @@ def link_embeddings(
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and neither do
     vectors of different lengths link. Repeated rows link with each other. A row without an id links like any other,
     but names no component and is never kept. Other columns are ignored; an empty table gives an empty result.
+    A tile holds at most about ``tile_values`` numbers. Larger tiles need more memory and cause less traffic.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine threshold lies between -1 and 1, unlike {threshold}")
@@ -95,9 +97,10 @@ def link_embeddings(
         .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
         .where("vector IS NOT NULL"),
-        size="count(1)",
+        numbers="nvl(sum(size(vector)), 0)",
     )
-    tiles = max(1, math.ceil(measured["size"] / tile_rows))
+    to_keep_busy = math.isqrt(2 * _TILE_PAIRS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    tiles = max(to_keep_busy, math.ceil(measured["numbers"] / tile_values))
     tiled = distinct.selectExpr(
         "node", "vector", "copies", "size(vector) AS dimension", f"CAST(pmod(xxhash64(node), {tiles}) AS INT) AS tile"
     )

@@ -46,7 +46,7 @@ def test_links_and_components_across_many_tiles(spark):
     linked = (cosines(vectors) >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     groups = components(range(len(vectors)), zip(*np.nonzero(linked)))
     expected = Counter((row, linked[row].sum(), min(group), min(group) == row) for row, group in groups.items())
-    assert bag(link_embeddings(frame(spark, enumerate(vectors.tolist()), VECTORS), tile_rows=64)) == expected
+    assert bag(link_embeddings(frame(spark, enumerate(vectors.tolist()), VECTORS), tile_values=500)) == expected
 
 
 def test_odd_vectors_and_ids(spark):
@@ -60,7 +60,7 @@ def test_odd_vectors_and_ids(spark):
         *[(30, [-1.0, 0.0]), (30, [-1.0, 0.0]), (None, [0.0, -1.0])],
         *[(40, at_cosine(1)), (41, at_cosine(0.95 + 1e-12)), (42, [0.95 - 1e-12, 0.0, math.sqrt(1 - 0.95**2), 0.0])],
     ]
-    result = link_embeddings(with_clashing_columns(frame(spark, rows, VECTORS), "vector", "kept"), tile_rows=3)
+    result = link_embeddings(with_clashing_columns(frame(spark, rows, VECTORS), "vector", "kept"))
     assert bag(result) == Counter(
         [
             *((row, 0, row, True) for row in range(12)),
