@@ -300,7 +300,7 @@ CASES = {
     "shared_health_targets": (SHOP, [("backend-api", 3, 2, 1, 2)]),
     "linked_application_groups": (SHOP, [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1)]),
     "near_duplicate_service_names": (
-        {"services": [*services(), *((n, 1, name, 1, None, None) for n, name in enumerate(["API ", "webs", "pai"], 4))]},
+        {"services": services() + [(n, 1, name, 1, None, None) for n, name in enumerate(["API ", "webs", "pai"], 4)]},
         [(1, 4, 1, "api", "API ", 0), (2, 5, 1, "web", "webs", 1)],
     ),
     # The second revision reaches staging only at the instant that it reaches production.
@@ -339,8 +339,8 @@ def results(request, spark, tmp_path_factory) -> dict[str, Future]:
 
 @pytest.mark.parametrize("name", CASES)
 def test_a_report_returns_the_rows_worked_out_by_hand(results, name):
-    rows = results[name].result()
-    assert [tuple(pytest.approx(cell) if type(cell) is float else cell for cell in row) for row in rows] == CASES[name][1]
+    rows, (_, expected) = results[name].result(), CASES[name]
+    assert [tuple(pytest.approx(cell) if type(cell) is float else cell for cell in row) for row in rows] == expected
 
 
 def test_a_planted_outlier_ranks_first_and_a_troubled_type_does_not(spark, tmp_path):
