@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fleetledger.sources.scratch import cut_and_measure, store
+from fleetledger.sources.scratch import cut_and_measure, cut_lineage, store
 
 # Keys are broadcast as 8-byte hashes, so this bounds the size whatever they hold.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -42,7 +42,7 @@ def latest_in_log(wanted: DataFrame, log: DataFrame, order: Sequence[str], recen
 
     A long log repeats every key in every file, so reducing all of it would shuffle nearly all of it. Most keys are
     settled by the rows whose first ``order`` column, which is never null, is at least ``recent_from``. The older
-    rows are only scanned for the keys that remain, unless those are too many to broadcast.
+    rows are only scanned for the keys that remain, unless those are too many to broadcast. The result is saved.
     """
     keys, time = wanted.columns, order[0]
     recent = latest(log.where(F.col(time) >= recent_from), keys, order)
@@ -54,7 +54,8 @@ def latest_in_log(wanted: DataFrame, log: DataFrame, order: Sequence[str], recen
     if measured["unsettled"] <= MAX_BROADCAST_KEYS:
         hashes = F.broadcast(_with_key_hash(remaining, keys, seed=2).select(_KEY_HASH))
         older = _with_key_hash(older, keys, seed=2).join(hashes, _KEY_HASH, "left_semi").drop(_KEY_HASH)
-    return found.where(f"{time} IS NOT NULL").unionByName(lookup(remaining, latest(older, keys, order), keys, "left"))
+    from_older = cut_lineage(lookup(remaining, latest(older, keys, order), keys, "left"))
+    return found.where(f"{time} IS NOT NULL").unionByName(from_older)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,21 +78,16 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataF
 
     The wanted keys are broadcast as a Bloom filter of bounded size. The more they are, the more rows it lets through.
     """
-    hashed = f"xxhash64(3, {', '.join(keys)})"
-    word = F.expr(f"shiftrightunsigned({hashed}, {64 - _FILTER_WORD_BITS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, CAST(shiftright({hashed}, {6 * n}) & 63 AS INT))" for n in range(4)))
-    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word = F.expr(f"shiftrightunsigned({_KEY_HASH}, {64 - _FILTER_WORD_BITS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, CAST(shiftright({_KEY_HASH}, {6 * n}) & 63 AS INT))" for n in range(4)))
+    bloom = _with_key_hash(wanted, keys, seed=3).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
-
-
-def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is among ``wanted``. What is shuffled follows the size of ``wanted``, not of ``rows``."""
-    return lookup(sift(rows, wanted, keys)[0], wanted.select(*keys).distinct(), keys, "left_semi")
+    hashed = _with_key_hash(rows, keys, seed=3)
+    return tuple(hashed.join(F.broadcast(bloom), passes, how).drop(_KEY_HASH) for how in ("left_semi", "left_anti"))
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``distinct`` for rows that are equal whenever their keys are. Only keys are shuffled, and rows that may repeat."""
+    """``distinct`` for rows that are equal whenever their keys are. It shuffles only keys and likely repeats."""
     repeated = store(rows.groupBy(*keys).count().where("count > 1").drop("count"))
     suspects, unique = sift(rows, repeated, keys)
     return unique.unionByName(suspects.distinct())

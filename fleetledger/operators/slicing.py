@@ -93,6 +93,10 @@ class Slicing:
         """Only the rows of keys that are cut. Spark moves this filter down to where the rows are read."""
         return rows.join(F.broadcast(self.cuts.select(*self.keys)), list(self.keys), "left_semi")
 
+    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
+        """Only the rows of keys that stay whole."""
+        return rows.join(F.broadcast(self.cuts.select(*self.keys)), list(self.keys), "left_anti")
+
     def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add ``SLICE``, which never decreases along ``order`` and is null for keys that stay whole."""
         rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")

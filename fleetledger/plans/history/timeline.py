@@ -6,6 +6,7 @@ merged by their text first, and only what is left is parsed and spread over its
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,13 +65,13 @@ def per_environment(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Polls laid out for work along each series, and which of their observations are of interest.
+    """A history laid out for work along each series, and which of its observations are of interest.
 
-    Ordinarily the history is shuffled once, by service, and every step below runs on that layout. A service with too
-    many rows for one task is cut into slices of time instead.
+    The history is shuffled once, by service, and every step below runs on that layout. Only a service with too many
+    rows for one task is set apart and cut into slices of time.
     """
 
-    polls: DataFrame
+    history: DataFrame
     slicing: Slicing
     conditions: tuple[Column, ...] = ()
     three_classes: bool = False
@@ -78,14 +79,25 @@ class Timeline:
     @classmethod
     def of(cls, history: DataFrame) -> Timeline:
         """The timeline of a history table."""
-        slicing = slice_services(history)
-        return cls(polls_of(slicing.gather(history.where("service_id IS NOT NULL"))).drop("history_id"), slicing)
+        return cls(history.where("service_id IS NOT NULL"), slice_services(history))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Timeline:
         """The timeline of the history in a folder."""
         return cls.of(read_table(spark, data_dir, "status_history"))
 
+    def each(self, work: Callable[[Timeline], DataFrame]) -> DataFrame:
+        """Do work that keeps services apart on the ordinary and on the crowded services, each with its own plan."""
+        if not self.slicing.crowded:
+            return work(self)
+        ordinary = replace(self, history=self.slicing.ordinary_rows(self.history), slicing=Slicing(self.slicing.keys))
+        return work(ordinary).unionByName(work(replace(self, history=self.slicing.crowded_rows(self.history))))
+
+    @property
+    def polls(self) -> DataFrame:
+        """``service_id``, ``observed_at`` and ``status`` of every poll."""
+        return polls_of(self.slicing.gather(self.history)).drop("history_id")
+
     def known(self) -> Timeline:
         """Only ``healthy`` and ``degraded`` observations, so that a blind poll neither starts nor ends anything."""
         return replace(self, conditions=(*self.conditions, F.expr(_IS_KNOWN)))
@@ -109,7 +121,9 @@ class Timeline:
 
     def with_neighbours(self, **wanted: tuple[str, int]) -> DataFrame:
         """The observations with values of earlier or later ones of their series; see ``with_neighbours``."""
-        return with_neighbours(self.observed(self.polls), SERIES, ["observed_at"], self.slicing, **wanted)
+        return self.each(
+            lambda part: with_neighbours(part.observed(part.polls), SERIES, ["observed_at"], part.slicing, **wanted)
+        )
 
     def stretches(self, opening: int = 1) -> DataFrame:
         """Runs of equal health in each series that are not yet maximal; see ``condense_runs``."""
@@ -118,7 +132,7 @@ class Timeline:
 
     def periods(self) -> DataFrame:
         """One row per maximal run of unchanged health in a series; see ``merge_runs`` for the columns."""
-        return merge_runs(self.stretches(), SERIES, "health", self.slicing)
+        return self.each(lambda part: merge_runs(part.stretches(), SERIES, "health", part.slicing))
 
     def incidents(self) -> DataFrame:
         """One row per run of degraded observations. It ends at the next healthy one, or is open without one."""

@@ -50,14 +50,21 @@ class Run:
         _log.info("staged %d rows of %s at %s", snapshot.row_count, dataset, snapshot.path)
         return snapshot
 
-    def stage_outcome(self, records: DataFrame, failures: DataFrame, quarantine: DataFrame) -> Snapshot:
-        """Stage all three and return the records. A strict run raises ``BadAnswers`` if anything is quarantined."""
-        staged, _, quarantined = side_by_side(
+    def stage_outcome(
+        self, answered: DataFrame, records: DataFrame, failures: DataFrame, quarantine: DataFrame
+    ) -> tuple[Snapshot, dict[str, int]]:
+        """Stage what came of the answered requests; return the records, and the numbers of all and of failed requests.
+
+        A strict run raises ``BadAnswers`` if anything is quarantined.
+        """
+        counts = answered.selectExpr("count(1) AS requests", "count_if(NOT status_code <=> 200) AS failed_requests")
+        staged, _, quarantined, (counted,) = side_by_side(
             records.sparkSession,
             lambda: self.stage("records", records),
             lambda: self.stage("failures", failures),
             lambda: self.stage("quarantine", quarantine),
+            counts.collect,
         )
         if self.strict and quarantined.row_count:
             raise BadAnswers(f"{quarantined.row_count} answers are unusable; see {quarantined.path}")
-        return staged
+        return staged, counted.asDict()

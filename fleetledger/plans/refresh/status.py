@@ -15,13 +15,13 @@ from fleetledger.functions.times import iso_text, time_literal
 from fleetledger.operators.keyed import lookup
 from fleetledger.plans.catalog.environments import Environments
 from fleetledger.plans.catalog.services import catalog_from
-from fleetledger.plans.refresh.answers import REQUEST_COUNTS, Answers, LoggedAnswers
+from fleetledger.plans.refresh.answers import Answers, LoggedAnswers
 from fleetledger.plans.refresh.runs import Report, Run
 from fleetledger.plans.refresh.stores import FileStore, Store
 from fleetledger.plans.refresh.updates import with_history_counts
 from fleetledger.schemas import HEALTH_REQUEST, TARGET
 from fleetledger.session import side_by_side
-from fleetledger.sources.scratch import cut_and_measure, work_dir
+from fleetledger.sources.scratch import work_dir
 from fleetledger.sources.snapshots import current_time
 
 JOB = "status"
@@ -88,13 +88,12 @@ def refresh_statuses(store: Store, answers: Answers, run: Run, cluster: str = DE
         )
         catalog = snapshot.read()
         answered = with_health(answers.answer(health_requests(catalog, environments, cluster), run))
-        answered = answered.withColumn("body", F.expr("IF(problem IS NULL, NULL, body)"))
-        answered, counts = cut_and_measure(answered, **REQUEST_COUNTS)
 
         in_run = catalog.withColumn("run_at", time_literal(run.started_at))
         built = build_records(in_run, answered, TARGET, environments, time_literal(answers.asked_at(run)))
         failed = answered.where("status_code <> 200").select(*HEALTH_REQUEST, "status_code", "fetched_at")
-        records = run.stage_outcome(
+        records, counts = run.stage_outcome(
+            answered,
             records=built.drop("run_at"),
             failures=lookup(catalog, failed, TARGET),
             quarantine=answered.where("fetched_at IS NOT NULL AND problem IS NOT NULL").drop("health", "reported"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger import schemas
 from fleetledger.functions.times import parse_iso
-from fleetledger.operators.keyed import lookup, matching
+from fleetledger.operators.keyed import lookup, sift
 
 # The record columns that decide, in this order, which of several values for one service is the newest.
 VERSION_FIELDS = {
@@ -76,8 +76,8 @@ def history_rows(records: DataFrame) -> DataFrame:
 
 
 def known_ids(records: DataFrame, history: DataFrame) -> DataFrame:
-    """The ids of the records that the history already holds. Its own ids are only scanned, never all shuffled."""
-    return matching(history.select("id"), records, ["id"])
+    """The history's ids that the records have too, and very few others. The rest are only scanned, never shuffled."""
+    return sift(history.select("id"), records, ["id"])[0]
 
 
 def unseen_history_rows(records: DataFrame, history: DataFrame) -> DataFrame:

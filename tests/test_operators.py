@@ -16,7 +16,7 @@ from fleetledger.operators import positions
 from fleetledger.operators.chunks import map_chunks
 from fleetledger.operators.components import connected_components
 from fleetledger.operators.itemsets import frequent_sets
-from fleetledger.operators.keyed import latest, lookup, matching, sift
+from fleetledger.operators.keyed import latest, lookup, sift
 from fleetledger.operators.pairs import tile, tiled_join
 from fleetledger.operators.percentiles import exact_percentiles
 from fleetledger.operators.positions import number_rows, page
@@ -186,7 +186,7 @@ def test_a_sieve_lets_every_wanted_key_through_and_few_others(strained):
     rows, wanted = strained.range(200_000), strained.range(0, 400_000, 100)
     passed, held_back = sift(rows, wanted, ["id"])
     assert passed.count() + held_back.count() == 200_000 and passed.count() < 2010
-    assert rows_of(matching(rows, wanted, ["id"])) == [(number,) for number in range(0, 200_000, 100)]
+    assert rows_of(passed.where("id % 100 = 0")) == [(number,) for number in range(0, 200_000, 100)]
 
 
 def test_tiles_make_every_pair_once_and_stay_small(strained):
