@@ -28,7 +28,9 @@ def pack_blocks(docs: DataFrame, doc_id: Column, text: Column, block_bytes: int)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
+            lengths = pc.binary_length(batch["text"]).to_numpy()
+            even_share = lengths.sum() // (1 + lengths.sum() // block_bytes)
+            for part in slices_by_weight(lengths, even_share + even_share // 16):
                 data, sizes = unpack(batch["text"][part])
                 yield pa.record_batch(
                     {
