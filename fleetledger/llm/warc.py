@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetledger.llm.warc_records import GZIP_FORMAT, RECORD_END, Head, MalformedArchive, copy_as_members, payload_of
-from fleetledger.operators.keyed import lookup
+from fleetledger.operators.keyed import lookup, sift
 from fleetledger.sources.files import Folder, unique_name
 from fleetledger.sources.scratch import store
 
@@ -69,14 +69,16 @@ def write_archives(
     payload = F.coalesce(pages["html"].cast("binary"), F.lit(b""))
     url = F.replace(F.replace(pages["url"], F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     rows = pages.select("page_id", url.alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest"))
-    # Only payloads that repeat are looked up. If those are few, Spark broadcasts them and no page is shuffled.
     originals = store(
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    records = lookup(rows, originals, ["digest"], "left").select(_record(captured_at or datetime.now(UTC)))
+    # However many payloads repeat, the pages whose payload does not are never shuffled.
+    repeated, unique = sift(rows, originals, ["digest"])
+    looked_up = lookup(repeated, originals, ["digest"], "left").unionByName(unique, allowMissingColumns=True)
+    records = looked_up.select(_record(captured_at or datetime.now(UTC)))
     options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": RECORD_END.decode()}
     records.write.options(**options).text(path)
 
