@@ -33,6 +33,10 @@ class Folder:
     def _entries(self) -> list[Any]:
         return list(self._files.listStatus(self._root)) if self._files.exists(self._root) else []
 
+    def qualified(self) -> str:
+        """Its path with the file system and the working folder spelled out."""
+        return self._files.makeQualified(self._root).toString()
+
     def create(self) -> str:
         """Make sure that it exists, and return its full URI, which means the same on every machine."""
         self._files.mkdirs(self._root)

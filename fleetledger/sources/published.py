@@ -98,7 +98,10 @@ class PublishedTable:
         return self._rows(self._current(), partitions)
 
     def read_near(self, wanted: DataFrame) -> DataFrame:
-        """All rows that agree with a row of ``wanted`` in its columns, and few others. The rest is only scanned."""
+        """All rows that agree with a row of ``wanted`` in its columns, and few others. The rest is only scanned.
+
+        In a table with a key, these must be columns that no append changes for a key.
+        """
         return self._rows(self._current(), narrow=lambda rows: sift(rows, wanted, wanted.columns)[0])
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
@@ -186,10 +189,10 @@ class PublishedTable:
         if not self.key or len(names) < 2:
             return narrow(self._scan(version, partitions).select(*columns))
         turn = F.array_position(F.lit(names), F.concat(F.lit("write="), "write"))
-        later = self._scan(version.only(names[1:])).withColumn("write", turn)
+        later = narrow(self._scan(version.only(names[1:]))).withColumn("write", turn)
         changes = latest(later, self.key, ["write"]).select(*columns)
         unchanged = narrow(self._scan(version.only(names[:1]))).join(later.select(*self.key), self.key, "left_anti")
-        return unchanged.select(*columns).unionByName(narrow(changes))
+        return unchanged.select(*columns).unionByName(changes)
 
     def _write(self, rows: DataFrame) -> dict[str, dict[str, bool]]:
         name = f"write=w{unique_name()}"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetledger import schemas
-from fleetledger.sources.files import Journal
+from fleetledger.sources.files import Folder, Journal
 from fleetledger.sources.published import PublishedTable
 
 
@@ -23,8 +23,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def note_source(spark: SparkSession, out_dir: str, data_dir: str | None) -> None:
     """Mark an output folder as such. The tables that it does not publish are those of ``data_dir``, or else empty."""
-    if data_dir and out_dir.rstrip("/") == data_dir.rstrip("/"):
-        raise ValueError(f"{out_dir} cannot be both the input and the output folder")
+    data_dir = data_dir and Folder(spark, data_dir).qualified()
+    if Folder(spark, out_dir).qualified() in _sources_of(spark, data_dir):
+        raise ValueError(f"{out_dir} cannot be both an input and the output folder")
     sources, entry = Journal(spark, f"{out_dir}/_sources"), {"data_dir": data_dir}
     number, noted = sources.newest()
     if noted != entry:
@@ -33,13 +34,19 @@ def note_source(spark: SparkSession, out_dir: str, data_dir: str | None) -> None
             sources.add(number + 1, entry)
 
 
+def _sources_of(spark: SparkSession, folder: str | None) -> list[str | None]:
+    """The folder, the one that it takes its other tables from, and so on."""
+    chain = [folder]
+    while chain[-1] and (noted := Journal(spark, f"{chain[-1]}/_sources").newest()[1]):
+        chain.append(noted["data_dir"])
+    return chain
+
+
 def locate_table(spark: SparkSession, data_dir: str | None, name: str) -> tuple[list[PublishedTable], list[str]]:
     """The published tables of that name along the chain of sources, newest first, and the plain path at its end."""
-    published = []
-    while data_dir and (noted := Journal(spark, f"{data_dir}/_sources").newest()[1]):
-        published += filter(None, [PublishedTable.find(spark, f"{data_dir}/{name}")])
-        data_dir = noted["data_dir"]
-    return published, [table_path(data_dir, name)] if data_dir else []
+    *outputs, inputs = _sources_of(spark, data_dir)
+    published = [table for folder in outputs if (table := PublishedTable.find(spark, f"{folder}/{name}"))]
+    return published, [table_path(inputs, name)] if inputs else []
 
 
 def table_folders(spark: SparkSession, data_dir: str | None, name: str) -> list[str]:

@@ -252,6 +252,16 @@ def test_status_text_keeps_order_and_names_that_differ_in_case(spark):
     assert Environments.of(listed).with_status(answers).first().status == expected
 
 
+def test_the_list_of_environments_may_be_of_any_length(spark):
+    environments = Environments.of(spark.range(12_000).selectExpr("-id AS env_pos", "concat('e', id) AS environment"))
+    answers = spark.sql("SELECT map('e0', 'healthy') AS healths")
+    assert environments.each(answers).count() == 12_000
+    assert list(json.loads(environments.with_status(answers).first().status).items())[11_998:] == [
+        ("e1", "unknown"),
+        ("e0", "healthy"),
+    ]
+
+
 def test_times_ignore_the_session_zone(strained):
     moments = [
         datetime(2024, 3, 10, 2, 37, 5, 120000),

@@ -16,7 +16,8 @@ from fleetledger.sources.locks import AlreadyRunning, exclusive
 from fleetledger.sources.published import Progress, PublishedTable
 from fleetledger.sources.scratch import shared_folder, work_dir
 from fleetledger.sources.snapshots import find_snapshot, stage_snapshot
-from tests.tables import at, rows_of
+from fleetledger.sources.tables import note_source, read_table
+from tests.tables import at, rows_of, write_tables
 
 
 def failing_halfway(spark):
@@ -84,6 +85,18 @@ def test_merging_small_writes_keeps_rows_and_partitions(spark, tmp_path, monkeyp
     assert len(table.folders()) <= 2
 
 
+def test_an_output_folder_shows_its_own_tables_and_those_of_its_sources(spark, tmp_path):
+    inputs = write_tables(tmp_path / "in", applications=[(1, "old")], environments=[(0, "prod")])
+    first, second = f"{tmp_path}/first", f"{tmp_path}/second"
+    note_source(spark, first, inputs)
+    note_source(spark, second, first)
+    published.publish(spark.sql("SELECT 2L AS id, 'new' AS application, 0 AS extra"), f"{first}/applications")
+    assert rows_of(read_table(spark, second, "applications")) == [(2, "new")]
+    assert rows_of(read_table(spark, second, "environments")) == [(0, "prod")]
+    with pytest.raises(ValueError, match="both an input and the output"):
+        note_source(spark, f"{inputs}/", second)
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_json("1.json", "first")
