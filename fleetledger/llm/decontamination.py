@@ -1,8 +1,8 @@
 """Finding the documents that hold passages of a benchmark, also in other case, punctuation or slightly reworded.
 
-Benchmark items are cut into overlapping passages, so that a partial copy is found too. The passages go to the tasks
-that scan the corpus (see ``passage_index``); no document is shuffled. A benchmark that is too large for one broadcast
-is searched in several passes.
+Benchmark items are cut into overlapping passages, so that a partial copy is found too. They go, in excerpts of a
+dozen, to the tasks that scan the corpus (see ``passage_index``); no document is shuffled. A benchmark that is too large
+for one broadcast is searched in several passes.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.evaluation import once
 from fleetledger.llm.columns import slot_names
-from fleetledger.llm.passage_index import Normaliser, PassageIndex
+from fleetledger.llm.passage_index import Normaliser, PassageIndex, overlapping_starts
 from fleetledger.llm.texts import map_texts
 from fleetledger.sources.scratch import store, store_and_measure
 
+PASSAGES_PER_EXCERPT = 12
+
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 
 
@@ -44,6 +47,11 @@ class Tolerance:
         if not 1 <= self.q <= self.min_chars <= self.passage_chars or not 0 <= self.error_rate < 1 / self.q:
             raise ValueError(f"need 1 <= q <= min_chars <= passage_chars and an error rate below 1 / q, not {self}")
 
+    @property
+    def stride(self) -> int:
+        """How far apart passages start."""
+        return max(1, self.passage_chars // 4)
+
 
 def find_benchmark_copies(
     docs: DataFrame,
@@ -51,20 +59,20 @@ def find_benchmark_copies(
     tolerance: Tolerance = Tolerance(),
     *,
     text_column: str = "text",
-    passages_per_pass: int = 40_000,
+    excerpts_per_pass: int = 12_000,
 ) -> DataFrame:
     """The documents with ``benchmark_copies``: each ``item_id`` that they copy from, with the fewest ``edits``.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. About ``passages_per_pass`` of its passages are broadcast
+    ``benchmark`` has an integer ``item_id`` and a ``text``. About ``excerpts_per_pass`` of its excerpts are broadcast
     at a time. Null and empty texts match nothing, on either side, and texts of any length are searched whole. Repeated
     items count once, and an item without an id is reported as null. Every row is judged alone, so repeated rows and
     empty tables pass through. A column of that name is replaced.
     """
-    passages, measured = store_and_measure(_passages(benchmark, tolerance), size="count(1)")
-    passes = max(1, math.ceil(measured["size"] / passages_per_pass))
+    excerpts, measured = store_and_measure(_excerpts(benchmark, tolerance), size="count(1)")
+    passes = max(1, math.ceil(measured["size"] / excerpts_per_pass))
     docs = docs.withColumn("benchmark_copies", F.array().cast("array<struct<item_id: bigint, edits: int>>"))
     for turn in range(passes):
-        share = passages.where(F.pmod(F.xxhash64("item_id", "passage"), passes) == turn).toArrow()
+        share = excerpts.where(F.pmod(F.xxhash64("item_id", "excerpt"), passes) == turn).toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(share)
         found = F.concat("benchmark_copies", _search(docs[text_column], shared, tolerance))
         docs = docs.withColumn("benchmark_copies", once(F.array_sort(found)))
@@ -86,13 +94,14 @@ def drop_contaminated(
     return searched.where("size(benchmark_copies) = 0").select(*slots).toDF(*docs.columns)
 
 
-def _passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    size, stride = tolerance.passage_chars, max(1, tolerance.passage_chars // 4)
+def _excerpts(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The items in stretches of bounded length, each of which spells out some consecutive passages."""
 
     def cut(text: str) -> list[str]:
         if len(text) < tolerance.min_chars:
             return []
-        return [*(text[start : start + size] for start in range(0, len(text) - size, stride)), text[-size:]]
+        starts = overlapping_starts(len(text), tolerance.passage_chars, tolerance.stride)
+        return [text[some[0] : some[-1] + tolerance.passage_chars] for some in batched(starts, PASSAGES_PER_EXCERPT)]
 
     def cut_all(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         normalise = Normaliser()
@@ -100,19 +109,19 @@ def _passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
             plain = (points.tobytes().decode("utf-32-le").strip() for points in normalise(texts))
             yield pa.array(map(cut, plain), pa.list_(pa.string()))
 
-    passage = F.explode(map_texts(benchmark["text"], pa.list_(pa.string()), cut_all))
-    return benchmark.select(benchmark["item_id"].cast("bigint"), passage.alias("passage")).distinct()
+    excerpt = F.explode(map_texts(benchmark["text"], pa.list_(pa.string()), cut_all))
+    return benchmark.select(benchmark["item_id"].cast("bigint"), excerpt.alias("excerpt")).distinct()
 
 
 def _search(text: Column, shared: Broadcast, tolerance: Tolerance) -> Column:
     def search(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         items, normalise = shared.value["item_id"].to_pylist(), Normaliser()
-        passages = shared.value["passage"].combine_chunks()
-        index = PassageIndex(passages, tolerance.error_rate, tolerance.q) if items else None
+        settings = tolerance.passage_chars, tolerance.stride, tolerance.error_rate, tolerance.q
+        index = PassageIndex(shared.value["excerpt"].combine_chunks(), *settings) if items else None
         for texts in parts:
             fewest = [{} for _ in texts]
-            for place, passage, edits in index.matches(normalise(texts)) if index else ():
-                fewest[place][items[passage]] = min(edits, fewest[place].get(items[passage], edits))
+            for place, excerpt, edits in index.matches(normalise(texts)) if index else ():
+                fewest[place][items[excerpt]] = min(edits, fewest[place].get(items[excerpt], edits))
             yield pa.array([list(found.items()) for found in fewest], _MATCHES)
 
     return map_texts(text, _MATCHES, search)

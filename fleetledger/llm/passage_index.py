@@ -43,42 +43,57 @@ def edit_budgets(lengths: np.ndarray, error_rate: float, q: int) -> np.ndarray:
     return np.minimum((lengths * error_rate + 1e-9).astype(np.int64), lengths // q - 1)
 
 
+def overlapping_starts(length: int, size: int, stride: int) -> list[int]:
+    """Where passages of ``size`` start in a text: every ``stride`` characters, and where the last one ends with it."""
+    return [*range(0, length - size, stride), max(0, length - size)]
+
+
 class PassageIndex:
-    """The q-grams of normalised passages of at least ``q`` characters, in a hash table."""
+    """The q-grams of normalised excerpts of at least ``q`` characters, in a hash table.
+
+    An excerpt stands for its overlapping passages of ``size`` characters, or is one if it is shorter. Its q-grams are
+    indexed and counted once for all of them, since a band holds no more of a passage's than of the whole excerpt's.
+    """
 
-    def __init__(self, passages: pa.Array, error_rate: float, q: int):
+    def __init__(self, excerpts: pa.Array, size: int, stride: int, error_rate: float, q: int):
         self._q = q
-        self._points, self._lengths = code_points(passages)
-        self._starts, self._longest = bounds_of(self._lengths)[:-1], int(self._lengths.max())
-        self._budgets = edit_budgets(self._lengths, error_rate, q)
-        grams = self._lengths - q + 1
-        self._needed = grams - q * self._budgets
+        self._points, lengths = code_points(excerpts)
+        self._starts, self._longest = bounds_of(lengths)[:-1], int(lengths.max())
+        offsets = [overlapping_starts(length, size, stride) for length in lengths.tolist()]
+        self._offsets, self._first_passage = np.concatenate(offsets), bounds_of(np.array(list(map(len, offsets))))
+        self._sizes = np.minimum(lengths, size)
+        self._budgets = edit_budgets(self._sizes, error_rate, q)
+        self._needed = self._sizes - q + 1 - q * self._budgets
         # A band is two cells wide and one starts at every cell, so any alignment within budget lies inside one.
         self._cell_bits = (max(1, int(self._budgets.max())) - 1).bit_length()
         self._band = 2 << self._cell_bits
 
+        grams = lengths - q + 1
         self._slot_bits = min(24, int(grams.sum()).bit_length() + 4)
         positions = spread(self._starts, grams)
         slots = self._slots(self._points)[positions]
         order = np.argsort(slots)
-        self._gram_passage = np.repeat(np.arange(len(grams)), grams)[order]
-        self._gram_offset = positions[order] - self._starts[self._gram_passage]
+        self._gram_excerpt = np.repeat(np.arange(len(grams)), grams)[order]
+        self._gram_offset = positions[order] - self._starts[self._gram_excerpt]
         self._slot_bounds = bounds_of(np.bincount(slots, minlength=1 << self._slot_bits)).astype(np.int32)
         self._occupied = np.diff(self._slot_bounds) > 0
 
     def matches(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
-        """Text, passage and number of edits of every passage that a text holds within budget, perhaps repeatedly."""
+        """Text, excerpt and number of edits of every passage that a text holds within budget, perhaps repeatedly."""
         # Zeros match nothing, and keep the texts so far apart that no band can reach into two of them.
         gap = np.zeros(self._longest + self._band, np.uint32)
         points = np.concatenate([gap, *(part for text in texts for part in (text, gap))])
         ends = np.cumsum([len(gap) + len(text) for text in texts])
-        for passages, diagonals in self._crowded_bands(points):
-            for first in range(0, len(passages), _BANDS_PER_STEP):
-                passage, diagonal = (values[first : first + _BANDS_PER_STEP] for values in (passages, diagonals))
-                edits = self._align(points, passage, diagonal)
-                found = edits <= self._budgets[passage]
+        for excerpts, diagonals in self._crowded_bands(points):
+            passages = self._first_passage[excerpts + 1] - self._first_passage[excerpts]
+            for part in slices_by_weight(passages, _BANDS_PER_STEP):
+                excerpt = np.repeat(excerpts[part], passages[part])
+                offset = self._offsets[spread(self._first_passage[excerpts[part]], passages[part])]
+                diagonal = np.repeat(diagonals[part], passages[part]) + offset
+                edits = self._align(points, self._starts[excerpt] + offset, self._sizes[excerpt], diagonal)
+                found = edits <= self._budgets[excerpt]
                 text = np.searchsorted(ends, diagonal[found], "right")
-                yield from zip(text.tolist(), passage[found].tolist(), edits[found].tolist())
+                yield from zip(text.tolist(), excerpt[found].tolist(), edits[found].tolist())
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         """The table slot of every q-gram. A collision can only add to a band's count."""
@@ -90,7 +105,7 @@ class PassageIndex:
         return hashes >> 32 - self._slot_bits
 
     def _crowded_bands(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passage and lowest diagonal of the bands that meet the bound, for overlapping stretches of the text."""
+        """Excerpt and lowest diagonal of the bands that meet the bound, for overlapping stretches of the text."""
         slots = self._slots(points)
         positions = np.flatnonzero(self._occupied.take(slots) & (points[: len(slots)] != 0))
         firsts = self._slot_bounds.take(slots[positions])
@@ -101,9 +116,9 @@ class PassageIndex:
             yield self._count_hits(np.repeat(positions[part], counts[part]), grams, len(points))
 
     def _count_hits(self, positions: np.ndarray, grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """A q-gram of a passage counts once per cell, so that a text that repeats one word fills no band."""
+        """A q-gram of an excerpt counts once per cell, so that a text that repeats one word fills no band."""
         offsets, offset_bits, place_bits = self._gram_offset[grams], self._longest.bit_length(), size.bit_length() + 1
-        cells = self._gram_passage[grams] << place_bits | positions - offsets >> self._cell_bits
+        cells = self._gram_excerpt[grams] << place_bits | positions - offsets >> self._cell_bits
         hits = np.sort(cells << offset_bits | offsets)
         cells = hits[run_bounds(hits)[:-1]] >> offset_bits
         bounds = run_bounds(cells)
@@ -112,17 +127,16 @@ class PassageIndex:
         crowded = cells[counts >= self._needed[cells >> place_bits]]
         return crowded >> place_bits, (crowded & (1 << place_bits) - 1) << self._cell_bits
 
-    def _align(self, points: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    def _align(self, points: np.ndarray, starts: np.ndarray, sizes: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """The fewest edits that turn each passage into a stretch of the text, along the diagonals of its band."""
-        lanes = np.arange(self._band, dtype=np.int32)[:, None]
-        costs, edits = np.zeros((self._band, len(passage)), np.int32), np.zeros(len(passage), np.int64)
-        nearby = points.take(diagonal + np.arange(self._longest + self._band)[:, None], mode="clip")
-        wanted = self._points.take(self._starts[passage] + np.arange(self._longest)[:, None], mode="clip")
-        lengths = self._lengths[passage]
-        for row in range(lengths.max()):
+        lanes, rows = np.arange(self._band, dtype=np.int32)[:, None], sizes.max()
+        costs, edits = np.zeros((self._band, len(starts)), np.int32), np.zeros(len(starts), np.int64)
+        nearby = points.take(diagonal + np.arange(rows + self._band)[:, None], mode="clip")
+        wanted = self._points.take(starts + np.arange(rows)[:, None], mode="clip")
+        for row in range(rows):
             reached = costs + (nearby[row : row + self._band] != wanted[row])
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
             costs = np.minimum.accumulate(reached - lanes) + lanes
-            if (complete := lengths == row + 1).any():
+            if (complete := sizes == row + 1).any():
                 edits[complete] = costs[:, complete].min(axis=0)
         return edits

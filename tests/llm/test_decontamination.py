@@ -54,18 +54,29 @@ def test_exactly_the_copies_within_budget_are_found(monkeypatch, error_rate, q,
     texts += [passages[0][:40], passages[0][40:], passages[0][5:], passages[0][:-5], passages[2], passages[2], ""]
     budgets = edit_budgets(np.array(list(map(len, passages))), error_rate, q)
     distances = {(t, p): fewest_edits(passages[p], texts[t]) for t in range(len(texts)) for p in range(len(passages))}
-    matches = PassageIndex(pa.array(passages), error_rate, q).matches(list(map(points_of, texts)))
+    matches = PassageIndex(pa.array(passages), 80, 20, error_rate, q).matches(list(map(points_of, texts)))
     found = {(text, passage): edits for text, passage, edits in sorted(matches, reverse=True)}
     assert found == {pair: edits for pair, edits in distances.items() if edits <= budgets[pair[1]]}
 
 
+def test_every_passage_of_a_longer_excerpt_is_found():
+    draw = random.Random(1)
+    excerpt = "".join(draw.choices("abc", k=150))
+    texts = [edited(excerpt[start : start + 70], draw.randrange(8), draw) for start in range(0, 100, 2)]
+    passages = [excerpt[start : start + 64] for start in (0, 16, 32, 48, 64, 80, 86)]
+    distances = [min(fewest_edits(passage, text) for passage in passages) for text in texts]
+    matches = PassageIndex(pa.array([excerpt]), 64, 16, 0.1, 8).matches(list(map(points_of, texts)))
+    found = {text: edits for text, _, edits in sorted(matches, reverse=True)}
+    assert found == {text: edits for text, edits in enumerate(distances) if edits <= 6} and 10 < len(found) < 50
+
+
 def test_texts_are_normalised_one_by_one():
     plain = Normaliser()(pa.array(["Ünï,  CODE\n42!", "", "...", "? x"]))
     assert ["".join(map(chr, points)) for points in plain] == ["ünï code 42 ", "", " ", " x"]
 
 
-@pytest.mark.parametrize("passages_per_pass", [10_000, 24])
-def test_reworded_partial_and_odd_rows(spark, passages_per_pass):
+@pytest.mark.parametrize("excerpts_per_pass", [10_000, 3])
+def test_reworded_partial_and_odd_rows(spark, excerpts_per_pass):
     long, short, nameless = prose(1, 100), "What is the airspeed of an unladen swallow?", prose(2, 30)
     items = [(1, long), (1, long), (2, short), (3, "too short"), (4, None), (5, ""), (None, nameless)]
     rows = [
@@ -74,7 +85,7 @@ def test_reworded_partial_and_odd_rows(spark, passages_per_pass):
         *[(6, "what was the air-speed of an unladen swallow")] * 2,
     ]
     docs = with_clashing_columns(frame(spark, rows), "benchmark_copies", "passage")
-    found = find_benchmark_copies(docs, frame(spark, items, ITEMS), passages_per_pass=passages_per_pass)
+    found = find_benchmark_copies(docs, frame(spark, items, ITEMS), excerpts_per_pass=excerpts_per_pass)
     assert Counter((row.doc_id, *map(tuple, row.benchmark_copies)) for row in found.collect()) == Counter(
         [(1,), (2,), (3,), (4, (1, 0)), (5, (1, 0)), (None, (None, 0), (2, 0)), (6, (2, 3)), (6, (2, 3))]
     )
