@@ -87,16 +87,17 @@ def refresh_statuses(store: Store, answers: Answers, run: Run, cluster: str = DE
             lambda: staged_environments(store, run),
         )
         catalog = snapshot.read()
-        answered = with_health(answers.answer(health_requests(catalog, environments, cluster), run))
+        answered = answers.answer(health_requests(catalog, environments, cluster), run)
+        parsed = with_health(answered)
 
         in_run = catalog.withColumn("run_at", time_literal(run.started_at))
-        built = build_records(in_run, answered, TARGET, environments, time_literal(answers.asked_at(run)))
+        built = build_records(in_run, parsed, TARGET, environments, time_literal(answers.asked_at(run)))
         failed = answered.where("status_code <> 200").select(*HEALTH_REQUEST, "status_code", "fetched_at")
         records, counts = run.stage_outcome(
             answered,
             records=built.drop("run_at"),
             failures=lookup(catalog, failed, TARGET),
-            quarantine=answered.where("fetched_at IS NOT NULL AND problem IS NOT NULL").drop("health", "reported"),
+            quarantine=parsed.where("fetched_at IS NOT NULL AND problem IS NOT NULL").drop("health", "reported"),
         )
         stamped = records.read().withColumn("run_stamp", F.lit(run.stamp))
         changed = store.update_services(stamped, "status")
