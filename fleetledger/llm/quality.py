@@ -17,9 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.evaluation import once
-from fleetledger.llm.columns import slot_names
-from fleetledger.llm.text_features import FEATURES, text_features
+from fleetledger.llm.text_features import FEATURES, measure, text_features
+from fleetledger.llm.texts import map_texts
 from fleetledger.operators.keyed import lookup
 from fleetledger.sources.scratch import store
 
@@ -58,16 +57,24 @@ class Ranker:
         climbed = ((features - self.lows) / self.widths)[:, :, None] - np.arange(_RAMPS)
         return np.clip(climbed, 0, 1, out=climbed).reshape(len(features), len(self.weights))
 
+    def strengths(self, features: pa.Array) -> pa.Array:
+        """The strength for each row of ``text_features``; null where that is null."""
+        known, values = features.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(features))
+        values[known] = (self.ramps(_matrix(features)) * self.weights).sum(axis=1)
+        return pa.array(values, mask=~known)
+
     def strength(self, features: Column) -> Column:
-        """The strength for a column of ``text_features``; null where that is null."""
+        """``strengths`` as a column."""
 
         def strengths(rows: pa.Array) -> pa.Array:
-            known, values = rows.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(rows))
-            values[known] = (self.ramps(_matrix(rows)) * self.weights).sum(axis=1)
-            return pa.array(values, mask=~known)
+            return self.strengths(rows)
 
         return F.arrow_udf(strengths, "DOUBLE")(features)
 
+    def strength_of_text(self, text: Column) -> Column:
+        """The same straight from a text, so that a task needs one Python worker rather than two."""
+        return map_texts(text, pa.float64(), lambda parts: (self.strengths(measure(texts)) for texts in parts))
+
 
 def _minimise_logistic_loss(gaps: np.ndarray) -> np.ndarray:
     """Newton's method, with each step halved until it lowers the loss."""
@@ -99,8 +106,7 @@ class QualityClassifier:
 
     def score(self, features: Column) -> Column:
         """From 0 to 1: the odds of ``pass_mark`` times those of beating a borderline document; 0 without words."""
-        margin = self.ranker.strength(features) - self.threshold
-        return F.coalesce(self.pass_mark / (self.pass_mark + (1 - self.pass_mark) * F.exp(-margin)), F.lit(0.0))
+        return self._score_at(self.ranker.strength(features))
 
     def accepted(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
         """The documents that reach the pass mark, with all their columns, whatever their names.
@@ -108,9 +114,11 @@ class QualityClassifier:
         Texts that are null or have no words go, and texts of any length are measured whole. Every row is judged
         alone, so repeated rows stay or go together and an empty table stays empty.
         """
-        slots = slot_names(docs)
-        measured = docs.select("*", once(text_features(docs[text_column]))).toDF(*slots, "features")
-        return measured.where(self.score(F.col("features")) >= self.pass_mark).drop("features").toDF(*docs.columns)
+        return docs.where(self._score_at(self.ranker.strength_of_text(docs[text_column])) >= self.pass_mark)
+
+    def _score_at(self, strength: Column) -> Column:
+        odds_against = (1 - self.pass_mark) * F.exp(self.threshold - strength)
+        return F.coalesce(self.pass_mark / (self.pass_mark + odds_against), F.lit(0.0))
 
 
 def profile_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
