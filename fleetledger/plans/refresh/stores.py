@@ -20,6 +20,7 @@ from fleetledger.plans.refresh.updates import (
     unseen_history_rows,
     version_type,
 )
+from fleetledger.session import side_by_side
 from fleetledger.sources.files import signature
 from fleetledger.sources.jdbc import Database
 from fleetledger.sources.locks import exclusive
@@ -113,6 +114,19 @@ class FileStore:
             known = history.where(F.col("run_stamp") == only_run) if only_run else history
             return self._append(unseen_history_rows(records, known), progress)
 
+    def load_status_batch(self, records: DataFrame, progress: Progress) -> None:
+        """Update the services, then add the unseen records to the history.
+
+        Both are written at the same time, but the history is only committed once the services have been.
+        """
+        with turn_to_write(self.history):
+            _, commit_history = side_by_side(
+                self.spark,
+                lambda: self.update_services(records, "status", progress, partial=True),
+                lambda: self.history.prepare_append(unseen_history_rows(records, self.history.read()), progress),
+            )
+            commit_history()
+
     def _append(self, rows: DataFrame, progress: Progress | None) -> int:
         if progress and self.history.has_reached(progress):
             return 0

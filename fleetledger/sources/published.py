@@ -141,10 +141,15 @@ class PublishedTable:
 
     def append(self, rows: DataFrame, progress: Progress | None = None, **notes: Any) -> None:
         """Add ``rows`` without rewriting the existing ones. In a table with a key, they must differ in it."""
+        self.prepare_append(rows, progress, **notes)()
+
+    def prepare_append(self, rows: DataFrame, progress: Progress | None = None, **notes: Any) -> Callable[[], None]:
+        """Write the files of an ``append``, and return the step that makes them part of the table."""
         version = self._current()
-        if not version.has_reached(progress):
-            version.writes.update(self._write(rows))
-            self._commit(version, progress, **notes)
+        if version.has_reached(progress):
+            return lambda: None
+        version.writes.update(self._write(rows))
+        return lambda: self._commit(version, progress, **notes)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str] = (), progress: Progress | None = None
