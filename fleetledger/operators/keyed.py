@@ -86,6 +86,12 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataF
     return tuple(hashed.join(F.broadcast(bloom), passes, how).drop(_KEY_HASH) for how in ("left_semi", "left_anti"))
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` in a stored table that concerns few rows. They are read twice, but only those are shuffled."""
+    concerned, others = sift(rows, table, keys)
+    return lookup(concerned, table, keys, "left").unionByName(others, allowMissingColumns=True)
+
+
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``distinct`` for rows that are equal whenever their keys are. It shuffles only keys and likely repeats."""
     repeated = store(rows.groupBy(*keys).count().where("count > 1").drop("count"))

@@ -16,8 +16,8 @@ from fleetledger.operators import positions
 from fleetledger.operators.chunks import map_chunks
 from fleetledger.operators.components import connected_components
 from fleetledger.operators.itemsets import frequent_sets
-from fleetledger.operators.keyed import latest, lookup, sift
-from fleetledger.operators.pairs import tile, tiled_join
+from fleetledger.operators.keyed import latest, lookup, sift, sparse_lookup
+from fleetledger.operators.pairs import ROWS_PER_TILE_SETTING, tile, tiled_join
 from fleetledger.operators.percentiles import exact_percentiles
 from fleetledger.operators.positions import number_rows, page
 from fleetledger.operators.sequences import (
@@ -28,7 +28,7 @@ from fleetledger.operators.sequences import (
     with_running,
     with_trailing_count,
 )
-from fleetledger.operators.similarity import one_edit_apart, similar_sets
+from fleetledger.operators.similarity import one_edit_apart, similar_set_components, similar_sets
 from fleetledger.operators.slicing import ROWS_PER_SLICE_SETTING, SLICE, Slicing
 from tests.tables import rows_of
 
@@ -231,6 +231,48 @@ def test_similar_sets_of_every_size(spark, min_shared, min_jaccard):
     ]
 
 
+def numbered_sets(spark, sets):
+    """The sets, in a session where a signature with more than ten holders counts as crowded."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TILE_SETTING, "10")
+    rows = [(number, 0, sorted(items)) for number, items in enumerate(sets)]
+    return session.createDataFrame(rows, "class_id BIGINT, scope INT, items ARRAY<INT>").checkpoint()
+
+
+def test_components_of_similar_sets_are_those_of_all_pairs(spark):
+    random = Random(6)
+    sets = list({frozenset(random.sample(range(24), random.randint(3, 9))) for _ in range(400)})
+    smallest = list(range(len(sets)))
+    for (a, x), (b, y) in combinations(enumerate(sets), 2):
+        if len(x & y) >= 3 and 2 * len(x & y) >= len(x | y):
+            low, high = sorted((smallest[a], smallest[b]))
+            smallest = [low if root == high else root for root in smallest]
+    expected = [(node, root) for node, root in enumerate(smallest) if node != root]
+    assert rows_of(similar_set_components(numbered_sets(spark, sets), 3, Fraction(1, 2))) == expected
+
+
+def test_a_crowd_of_similar_sets_is_connected_without_listing_its_pairs(spark, monkeypatch):
+    crowd = [{0, 1, 2, 3, 100 + number} for number in range(500)]
+    outsider = {0, 1, 2, 3, 50, 51, 52, 53}
+    met = []
+
+    def counting(*sides):
+        met.append((pairs := tiled_join(*sides)).count())
+        return pairs
+
+    monkeypatch.setattr("fleetledger.operators.similarity.tiled_join", counting)
+    found = similar_set_components(numbered_sets(spark, [*crowd, outsider]), 3, Fraction(1, 2))
+    assert rows_of(found) == [(number, 0) for number in range(1, 500)]
+    assert 0 < sum(met) <= 2 * len(crowd)
+
+
+def test_a_sparse_lookup_is_a_left_join(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "id INT, name STRING")
+    table = spark.createDataFrame([(1, "x"), (3, "y"), (None, "z")], "id INT, note STRING")
+    found = sparse_lookup(rows, table, ["id"]).select("name", "id", "note")
+    assert rows_of(found) == [("a", 1, "x"), ("b", 1, "x"), ("c", 2, None), ("d", None, None)]
+
+
 def test_components_of_a_long_path_a_hub_and_a_ring(spark):
     path = Random(4).sample(range(200), 200)
     hub = [(1_500, leaf) for leaf in range(1_000, 1_400)]
