@@ -26,7 +26,7 @@ from fleetledger.llm.arrays import bounds_of, scramble, spread
 from fleetledger.llm.columns import slot_names
 from fleetledger.llm.groups import label_groups, spanning_links
 from fleetledger.llm.vantage_tree import VantageTree, nearby_pairs
-from fleetledger.operators.keyed import lookup
+from fleetledger.operators.keyed import lookup, sift
 from fleetledger.sources.scratch import store, store_and_measure
 
 # The sample that the shards are fitted on has at most SAMPLE_PER_SHARD * 2 ** MAX_SHARD_DEPTH fingerprints (16 MB).
@@ -107,21 +107,26 @@ def drop_near_duplicates(
     """Exactly one row of each group of ``near_duplicates``, with all its columns, whatever their names.
 
     The row with the smallest id stays. Rows without an id come last, ties are settled by a digest of the whole row,
-    and of repeated rows one stays.
+    and of repeated rows one stays. Only rows whose id may lose are joined with the verdicts; the others are passed on
+    where they lie. The documents are read three times, so they should be a stored table.
     """
     slots = slot_names(docs)
     id_slot, text_slot = (slots[docs.columns.index(name)] for name in (id_column, text_column))
+    rows = docs.toDF(*slots).withColumn("id", F.col(id_slot))
     summary = F.struct(*(F.md5(slot).alias(slot) if slot == text_slot else slot for slot in slots))
-    keyed = docs.toDF(*slots).withColumn("digest", F.unhex(F.md5(F.to_json(summary))))
-    prints = keyed.select(
-        F.col(id_slot).alias("id"), "digest", fingerprint(F.col(text_slot), shingle_words).alias("node")
-    )
-    keepers = (
-        group_fingerprints(store(prints), max_distance)
+    digest = F.unhex(F.md5(F.to_json(summary))).alias("digest")
+    prints = store(rows.select("id", digest, fingerprint(F.col(text_slot), shingle_words).alias("node")))
+    keepers = store(
+        group_fingerprints(prints, max_distance)
         .groupBy("root")
-        .agg(F.expr("min(struct(id IS NULL, id, digest)).digest AS digest"))
+        .agg(F.expr("min(struct(id IS NULL, id, digest)) AS first"))
+        .select("first.id", "first.digest")
     )
-    return keyed.dropDuplicates(["digest"]).join(keepers, "digest").select(*slots).toDF(*docs.columns)
+    losing = store(prints.select("id").exceptAll(keepers.select("id")))
+    contested, safe = sift(rows, losing, ["id"])
+    winners = store(sift(keepers, losing, ["id"])[0].select("digest"))
+    won = lookup(contested.select("*", digest), winners, ["digest"]).dropDuplicates(["digest"])
+    return safe.select(*slots).union(won.select(*slots)).toDF(*docs.columns)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int, bands: int = 3, shard_size: int = 1 << 19) -> DataFrame:

@@ -76,6 +76,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id in [1, 4, 6, 7, 8, 9, 11, None, 12, 12])
 
 
+def test_a_filter_that_lets_every_id_through_drops_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr("fleetledger.operators.keyed._FILTER_WORD_BITS", 1)
+    rows = [(number, prose(number % 100, 30)) for number in range(400)] + [(399, prose(500, 30))]
+    assert bag(drop_near_duplicates(frame(spark, rows))) == Counter([*rows[:100], rows[-1]])
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
 
