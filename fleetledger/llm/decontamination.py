@@ -1,8 +1,8 @@
 """Finding the documents that hold passages of a benchmark, also in other case, punctuation or slightly reworded.
 
 Benchmark items are cut into overlapping passages, so that a partial copy is found too. They go, in excerpts of a
-dozen, to the tasks that scan the corpus (see ``passage_index``); no document is shuffled. A benchmark that is too large
-for one broadcast is searched in several passes.
+dozen, to the tasks that scan the corpus (see ``passage_index``), where the documents lie. A benchmark that is too large
+for one broadcast is searched in several passes, which store only what they find, by the digest of the text.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from fleetledger.functions.evaluation import once
 from fleetledger.llm.columns import slot_names
 from fleetledger.llm.passage_index import Normaliser, PassageIndex, overlapping_starts
 from fleetledger.llm.texts import map_texts
+from fleetledger.operators.keyed import sparse_lookup
 from fleetledger.sources.scratch import store, store_and_measure
 
 PASSAGES_PER_EXCERPT = 12
@@ -70,18 +72,22 @@ def find_benchmark_copies(
     """
     excerpts, measured = store_and_measure(_excerpts(benchmark, tolerance), size="count(1)")
     passes = max(1, math.ceil(measured["size"] / excerpts_per_pass))
-    docs = docs.withColumn("benchmark_copies", F.array().cast("array<struct<item_id: bigint, edits: int>>"))
-    for turn in range(passes):
-        share = excerpts.where(F.pmod(F.xxhash64("item_id", "excerpt"), passes) == turn).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(share)
-        found = F.concat("benchmark_copies", _search(docs[text_column], shared, tolerance))
-        docs = docs.withColumn("benchmark_copies", once(F.array_sort(found)))
-        if turn < passes - 1:
-            docs = store(docs.toDF(*slot_names(docs))).toDF(*docs.columns)
-            shared.destroy()
-    copies = F.col("benchmark_copies")
+
+    def share(turn: int) -> Broadcast:
+        chosen = excerpts.where(F.pmod(F.xxhash64("item_id", "excerpt"), passes) == turn)
+        return docs.sparkSession.sparkContext.broadcast(chosen.toArrow())
+
+    docs = docs.drop("benchmark_copies")
+    slots, text = slot_names(docs), F.col("text")
+    rows = docs.select("*", docs[text_column]).toDF(*slots, "text").withColumn("digest", F.sha2(text, 256))
+    found = _search(text, share(0), tolerance)
+    if passes > 1:
+        others = _stored_matches(rows, map(share, range(1, passes)), tolerance)
+        rows, found = sparse_lookup(rows, others, ["digest"]), F.concat(found, F.coalesce("matches", F.array()))
+    copies = F.col("copies")
     closest = F.filter(copies, lambda copy, at: (at == 0) | ~copy.item_id.eqNullSafe(F.get(copies, at - 1).item_id))
-    return docs.withColumn("benchmark_copies", closest)
+    searched = rows.select(*slots, once(F.array_sort(found)).alias("copies"))
+    return searched.select(*slots, closest).toDF(*docs.columns, "benchmark_copies")
 
 
 def drop_contaminated(
@@ -113,6 +119,16 @@ def _excerpts(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     return benchmark.select(benchmark["item_id"].cast("bigint"), excerpt.alias("excerpt")).distinct()
 
 
+def _stored_matches(rows: DataFrame, shares: Iterator[Broadcast], tolerance: Tolerance) -> DataFrame:
+    """The ``matches`` of each ``digest`` that has any. Executors hold one share of the benchmark at a time."""
+    found = []
+    for shared in shares:
+        searched = rows.select("digest", once(_search(F.col("text"), shared, tolerance)).alias("matches"))
+        found.append(store(searched.select("digest", F.explode("matches").alias("match"))))
+        shared.destroy()
+    return store(reduce(DataFrame.union, found).groupBy("digest").agg(F.collect_set("match").alias("matches")))
+
+
 def _search(text: Column, shared: Broadcast, tolerance: Tolerance) -> Column:
     def search(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         items, normalise = shared.value["item_id"].to_pylist(), Normaliser()
