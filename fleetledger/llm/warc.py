@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetledger.llm.warc_records import GZIP_FORMAT, RECORD_END, Head, MalformedArchive, copy_as_members, payload_of
-from fleetledger.operators.keyed import lookup, sift
+from fleetledger.operators.keyed import lookup, sparse_lookup
 from fleetledger.sources.files import Folder, unique_name
 from fleetledger.sources.scratch import store
 
@@ -75,10 +75,7 @@ def write_archives(
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    # However many payloads repeat, the pages whose payload does not are never shuffled.
-    repeated, unique = sift(rows, originals, ["digest"])
-    looked_up = lookup(repeated, originals, ["digest"], "left").unionByName(unique, allowMissingColumns=True)
-    records = looked_up.select(_record(captured_at or datetime.now(UTC)))
+    records = sparse_lookup(rows, originals, ["digest"]).select(_record(captured_at or datetime.now(UTC)))
     options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": RECORD_END.decode()}
     records.write.options(**options).text(path)
 
