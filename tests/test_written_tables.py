@@ -6,6 +6,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetledger.plans.catalog.exports import catalog_chunk_split, catalog_name_order, catalog_snapshot_extract
 from fleetledger.plans.history.upkeep import (
@@ -18,6 +19,7 @@ from fleetledger.plans.polling.payloads import payload_quarantine
 from fleetledger.plans.refresh.loads import staged_language_load, staged_status_load, status_history_append
 from fleetledger.plans.refresh.replay import status_run_replay
 from fleetledger.plans.refresh.stages import parquet_snapshot_sink, union_chunk_results
+from fleetledger.session import with_settings
 from fleetledger.sources.published import PublishedTable
 from tests.messy import messy_tables
 from tests.shop import SHOP
@@ -96,3 +98,23 @@ def test_every_response_is_passed_or_quarantined_once(spark, messy_dir, tmp_path
     logs = {"languages": tables["language_responses"], "health": tables["health_responses"]}
     assert passed and quarantined
     assert sorted(passed + quarantined) == sorted({(name, row[0]) for name in logs for row in logs[name]})
+
+
+def test_responses_reach_their_tables_without_a_sort(spark, messy_dir, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path, partitionBy=None):
+        rows, table = writer._df, f"explained_write_{len(plans)}"
+        rows.limit(0).write.saveAsTable(table, "parquet", partitionBy=partitionBy)
+        plans.append(rows.sparkSession.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM {{rows}}", rows=rows).first()[0])
+        write(writer, path, partitionBy=partitionBy)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    assert payload_quarantine(spark, messy_dir, str(tmp_path)).sparkSession is spark
+    assert plans and all("WriteFiles" in plan and "Sort [" not in plan for plan in plans)
+
+
+def test_the_settings_of_one_write_add_to_the_callers_and_leave_them_alone(strained):
+    before, added = strained.conf.getAll, {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+    assert with_settings(strained, added).conf.getAll == before | added
+    assert strained.conf.getAll == before
