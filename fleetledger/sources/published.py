stream_status_assembly: shuffle each answer once

Symptom: Assembling statuses shuffled about eight times the size of the health log.
Evidence: Each batch unpacked every stored status of the runs it touched and sent it, with the new answers, through three shuffles: 565 MB written and read for 69 MB of input.
Fix: Merge only the statuses a batch may revise, in one range shuffle that grows with the batch and also lays the rows out for the write; crowded keys are reduced before it.
Effect: at 1 GB of input CPU 1344 -> 1105 s, shuffle 5.82 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.68 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 235 -> 371 MB; at 6 GB of input CPU 6020 -> 4679 s, shuffle 34.86 -> 4.98 GB, spill 4.61 -> 0.00 GB, read 6.51 -> 9.74 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 872 -> 687 MB; with hot keys, at 1 GB of input CPU 1207 -> 1030 s, shuffle 5.06 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.57 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 235 -> 306 MB.

@@ -152,14 +152,21 @@ class PublishedTable:
         return lambda: self._commit(version, progress, **notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str] = (), progress: Progress | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] = (),
+        progress: Progress | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Replace the partitions that ``rows`` fall into, and empty the rest of ``partitions``."""
+        """Replace the partitions that ``rows`` fall into, and empty the rest of ``partitions``.
+
+        Where each partition's rows already lie in few tasks, ``rebalance=False`` writes them without a shuffle.
+        """
         if not self.partition_by:
             raise ValueError(f"the table under {self.root} has no partitions")
         version = self._current()
         if not version.has_reached(progress):
-            written = self._write(rows)
+            written = self._write(rows, rebalance)
             version.retire(set(partitions).union(*written.values()))
             version.writes.update(written)
             self._commit(version, progress)
@@ -199,15 +206,17 @@ class PublishedTable:
         unchanged = narrow(self._scan(version.only(names[:1]))).join(later.select(*self.key), self.key, "left_anti")
         return unchanged.select(*columns).unionByName(changes)
 
-    def _write(self, rows: DataFrame) -> dict[str, dict[str, bool]]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, dict[str, bool]]:
         name = f"write=w{unique_name()}"
         path = f"{self.root}/{name}"
         rows = rows.select(*self.schema.names)
         if not self.partition_by:
             rows.write.parquet(path)
             return {name: {}}
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.parquet(path, partitionBy=self.partition_by)
+        if rebalance:
+            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(path, partitionBy=self.partition_by)
         prefix = f"{self.partition_by}="
         entries = Folder(self.spark, path).names()
         values = [entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix)]
